@@ -12,6 +12,10 @@ from ventasol.operators.joins import small_side
 MARGIN_COLUMNS = ["scenario", "plant_id", "region_id", "year", "hour", "capacity", "dispatch", "var_cost",
                   "final_price", "margin"]
 
+# Profits per kW carry one decimal; sums and means over them use this exact type, so equal totals stay
+# equal (ties rank by label) and a mean ending in 5 rounds half-even as written.
+ONE_DECIMAL = "decimal(24,1)"
+
 PROFIT_COLUMNS = ["scenario", "year", "plant_id", "region_id", "region_name", "plant_name", "technology",
                   "shape", "profit_per_kw"]
 
@@ -86,19 +90,19 @@ def label_profits(profits: DataFrame, plants: DataFrame, regions: DataFrame) ->
 
 
 def technology_profit(profits: DataFrame) -> DataFrame:
-    """Mean profit per kW per scenario, year, region name and technology group (one decimal).
+    """Mean profit per kW per scenario, year, region name and technology group (one decimal, half-even).
 
     Wind groups are labelled shape ``a`` through 2032 and ``b`` afterwards, but both shapes enter the mean.
     """
     df = (profits.withColumn("tech", harmonize_tech("technology"))
           .where(F.col("region_name").isNotNull() & F.col("tech").isNotNull()))
     agg = (df.groupBy("scenario", "year", "region_name", "tech")
-           .agg(F.avg("profit_per_kw").alias("mean_profit")))
+           .agg(F.avg(F.col("profit_per_kw").cast(ONE_DECIMAL)).alias("mean_profit")))
     wind = F.col("tech").isin("wind_on", "wind_off")
     shape = F.when(wind, F.when(F.col("year") <= 2032, "a").otherwise("b"))
     return agg.select("scenario", "year", "region_name", "tech", shape.alias("shape"),
                       group_key("region_name", "tech").alias("group_key"),
-                      round_half_even("mean_profit", 1).alias("profit_per_kw"))
+                      F.bround("mean_profit", 1).cast("double").alias("profit_per_kw"))
 
 
 def profit_spread(profits: DataFrame) -> DataFrame:
@@ -126,8 +130,9 @@ def shape_profit_gap(profits: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def scenario_income_ranking(profits: DataFrame) -> DataFrame:
     """Rank scenarios by a plant's total profit per kW over all years, highest first, ties by label."""
+    exact = F.coalesce(F.col("profit_per_kw"), F.lit(0.0)).cast(ONE_DECIMAL)
     agg = (profits.groupBy("plant_id", "scenario")
-           .agg(F.sum(F.coalesce(F.col("profit_per_kw"), F.lit(0.0))).alias("income"),
+           .agg(F.sum(exact).cast("double").alias("income"),
                 F.count(F.lit(1)).alias("n_years")))
     w = Window.partitionBy("plant_id").orderBy(F.col("income").desc(), F.col("scenario").asc())
     return agg.select("plant_id", "scenario", "income", "n_years", F.row_number().over(w).alias("rank"))

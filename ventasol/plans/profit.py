@@ -64,7 +64,7 @@ t AS (
 SELECT scenario, year, region_name, tech,
        CASE WHEN tech IN ('wind_on', 'wind_off') THEN CASE WHEN year <= 2032 THEN 'a' ELSE 'b' END END AS shape,
        region_name || '_' || tech AS group_key,
-       round_even(avg(profit_per_kw) * 10, 0) / 10 AS profit_per_kw
+       CAST(round_even(avg(CAST(profit_per_kw AS DECIMAL(24, 1))), 1) AS DOUBLE) AS profit_per_kw
 FROM t WHERE region_name IS NOT NULL AND tech IS NOT NULL
 GROUP BY scenario, year, region_name, tech
 """
@@ -76,7 +76,8 @@ FROM prof GROUP BY 1, 2
 """
 
 SCENARIO_INCOME_RANKING_SQL = _PROFIT_CTE + """,
-i AS (SELECT plant_id, scenario, sum(coalesce(profit_per_kw, 0)) AS income, count(*) AS n_years
+i AS (SELECT plant_id, scenario, CAST(sum(CAST(coalesce(profit_per_kw, 0) AS DECIMAL(24, 1))) AS DOUBLE) AS income,
+             count(*) AS n_years
       FROM prof GROUP BY 1, 2)
 SELECT plant_id, scenario, income, n_years,
        CAST(row_number() OVER (PARTITION BY plant_id ORDER BY income DESC, scenario) AS INTEGER) AS rank
