@@ -29,27 +29,36 @@ CURVE_OF_TECH = {"Wind_Onshore": "wind_on", "Wind_Offshore": "wind_off"}
 
 # ---------------------------------------------------------------- files
 
-def file_manifest(file_names: DataFrame) -> DataFrame:
-    """Parse zone, technology and target year from capacity-factor file names.
+def parse_file_name(name: F.Column) -> F.Column:
+    """Zone, raw technology, code and target year of a capacity-factor file name; NULL if unrecognised.
 
-    ``file_names`` has a ``file_name`` column; names are made distinct. A name counts when it ends in
-    ``.csv`` (any case) and its stem matches ``<zone>_CapacityFactors_<tech>_<year>`` exactly.
+    A name counts when it ends in ``.csv`` (any case) and its stem matches
+    ``<zone>_CapacityFactors_<tech>_<year>`` exactly.
     """
-    names = file_names.select("file_name").distinct().where(F.col("file_name").rlike(CSV_SUFFIX_PATTERN))
-    stem = F.expr("substring(file_name, 1, length(file_name) - 4)")
-    parsed = names.withColumn("_stem", stem).where(F.col("_stem").rlike(FILE_STEM_PATTERN))
-    return parsed.select(
-        "file_name",
-        F.regexp_extract("_stem", FILE_STEM_PATTERN, 1).alias("zone"),
-        F.regexp_extract("_stem", FILE_STEM_PATTERN, 2).alias("tech_raw"),
-        tech_code(F.regexp_extract("_stem", FILE_STEM_PATTERN, 2)).alias("tech"),
-        F.regexp_extract("_stem", FILE_STEM_PATTERN, 3).cast("int").alias("target_year"))
+    stem = F.when(name.rlike(CSV_SUFFIX_PATTERN), F.substring(name, F.lit(1), F.length(name) - 4))
+    tech_raw = F.regexp_extract(stem, FILE_STEM_PATTERN, 2)
+    parts = F.struct(F.regexp_extract(stem, FILE_STEM_PATTERN, 1).alias("zone"), tech_raw.alias("tech_raw"),
+                     tech_code(tech_raw).alias("tech"),
+                     F.regexp_extract(stem, FILE_STEM_PATTERN, 3).cast("int").alias("target_year"))
+    return F.when(stem.rlike(FILE_STEM_PATTERN), parts)
+
+
+def file_manifest(file_names: DataFrame) -> DataFrame:
+    """One row per distinct recognised file name with its zone, technology and target year."""
+    names = file_names.select("file_name").distinct()
+    return (names.select("file_name", parse_file_name(F.col("file_name")).alias("p"))
+            .where(F.col("p").isNotNull())
+            .select("file_name", "p.zone", "p.tech_raw", "p.tech", "p.target_year"))
 
 
 def recognised_cells(cf_cells: DataFrame) -> DataFrame:
-    """Cells of recognised files with their manifest columns (file list is broadcast: one row per file)."""
-    manifest = file_manifest(cf_cells)
-    return cf_cells.join(small_side(manifest), "file_name", "inner")
+    """Cells of recognised files with their file-name parts.
+
+    The name is parsed on each row, a narrow step: no join to a file list, so a file holding a large
+    share of all cells never lands in one task.
+    """
+    parsed = cf_cells.withColumn("_p", parse_file_name(F.col("file_name"))).where(F.col("_p").isNotNull())
+    return parsed.select(*cf_cells.columns, "_p.zone", "_p.tech_raw", "_p.tech", "_p.target_year")
 
 
 def needed_pairs(zone_links: DataFrame) -> DataFrame:
@@ -107,15 +116,25 @@ def quarantine_cells(cf_cells: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def zone_unavailability(cf_cells: DataFrame, selected_files: DataFrame) -> DataFrame:
+def selected_cells(cf_cells: DataFrame, pairs: DataFrame, target_year: int = DEFAULT_TARGET_YEAR) -> DataFrame:
+    """Cells of the files that ``select_relevant_files`` keeps: recognised, of the target year, needed.
+
+    The needed pairs come from the region mapping (a small dimension) and are broadcast.
+    """
+    cells = recognised_cells(cf_cells.select("file_name", "row_no", "scenario", "value"))
+    need = pairs.select("zone", F.col("technology").alias("tech_raw"))
+    return (cells.where(F.col("target_year") == target_year)
+            .join(small_side(need), ["zone", "tech_raw"], "left_semi")
+            .withColumnRenamed("tech_raw", "technology"))
+
+
+def zone_unavailability(cells: DataFrame) -> DataFrame:
     """Hourly unavailability ``round4(1 - capacity factor)`` per zone, raw technology and scenario.
 
-    Only selected files are read (the file list is broadcast). Where one key still has several cells, the
-    smallest value wins, NULL only when all are NULL. ``min`` ignores repeated cells, so no separate
-    de-duplication pass is needed.
+    ``cells`` are ``selected_cells``. Where one key still has several cells, the smallest value wins, NULL
+    only when all are NULL. ``min`` ignores repeated cells, so no separate de-duplication pass is needed,
+    and it combines map-side before the one shuffle on the hourly key.
     """
-    files = selected_files.select("file_name", "zone", "technology", "target_year")
-    cells = cf_cells.select("file_name", "row_no", "scenario", "value").join(small_side(files), "file_name")
     u = round_half_even(F.lit(1.0) - decimal_number("value"), 4)
     keyed = cells.select("zone", "technology", "target_year", scenario_label("scenario").alias("scenario"),
                          F.col("row_no").alias("hour"), u.alias("u"))
@@ -125,10 +144,8 @@ def zone_unavailability(cf_cells: DataFrame, selected_files: DataFrame) -> DataF
                          "zone", "technology", "scenario", "hour", "unavailability")
 
 
-def file_scenarios_without_numbers(cf_cells: DataFrame, selected_files: DataFrame) -> DataFrame:
-    """(file, trimmed scenario header) of selected files in which no cell is a decimal number."""
-    files = selected_files.select("file_name")
-    cells = cf_cells.select("file_name", "scenario", "value").join(small_side(files), "file_name", "left_semi")
+def file_scenarios_without_numbers(cells: DataFrame) -> DataFrame:
+    """(file, trimmed scenario header) of ``selected_cells`` in which no cell is a decimal number."""
     per = (cells.groupBy("file_name", F.trim("scenario").alias("scenario"))
            .agg(F.max(is_decimal("value").cast("int")).alias("any_number")))
     return per.where(F.col("any_number") == 0).select("file_name", "scenario")
@@ -248,8 +265,8 @@ def rows_without_weights(zone_links: DataFrame) -> DataFrame:
             .select("region", "technology").distinct())
 
 
-def coverage_report(zone_links: DataFrame, selected_files: DataFrame, cf_cells: DataFrame) -> DataFrame:
-    """Gaps found while preparing model input, one row per finding."""
+def coverage_report(zone_links: DataFrame, selected_files: DataFrame, cells: DataFrame) -> DataFrame:
+    """Gaps found while preparing model input, one row per finding (``cells`` are ``selected_cells``)."""
     null = F.lit(None).cast("string")
     missing = absent_weighted_zones(zone_links, selected_files).select(
         F.lit("missing_zone").alias("kind"), "region", "technology", "zone", null.alias("file_name"),
@@ -257,7 +274,7 @@ def coverage_report(zone_links: DataFrame, selected_files: DataFrame, cf_cells:
     no_weights = rows_without_weights(zone_links).select(
         F.lit("no_weights").alias("kind"), "region", "technology", null.alias("zone"), null.alias("file_name"),
         null.alias("scenario"))
-    no_numeric = file_scenarios_without_numbers(cf_cells, selected_files).select(
+    no_numeric = file_scenarios_without_numbers(cells).select(
         F.lit("no_numeric").alias("kind"), null.alias("region"), null.alias("technology"), null.alias("zone"),
         "file_name", "scenario")
     return missing.unionByName(no_weights).unionByName(no_numeric)

@@ -236,11 +236,13 @@ def _stages(t: Tables, target_year: int = TARGET_YEAR) -> dict[str, DataFrame]:
     manifest = ops.file_manifest(cells)
     pairs = ops.needed_pairs(t.zone_links)
     selected = ops.select_relevant_files(manifest, pairs, target_year)
-    zones = ops.zone_unavailability(cells, selected)
+    chosen = ops.selected_cells(cells, pairs, target_year)
+    zones = ops.zone_unavailability(chosen)
     regions = ops.region_profiles(zones, t.zone_links)
     knots = ops.monotone_curves(t.curve_points)
     shape_b = ops.shape_b_profiles(regions, knots)
-    return {"cells": cells, "manifest": manifest, "pairs": pairs, "selected": selected, "zones": zones,
+    return {"cells": cells, "chosen": chosen, "manifest": manifest, "pairs": pairs, "selected": selected,
+            "zones": zones,
             "regions": regions, "knots": knots, "shape_b": shape_b}
 
 
@@ -300,7 +302,7 @@ def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absent weighted zones, mappings without weights and series without any number."""
     t = Tables(spark, data_dir)
     s = _stages(t)
-    return ops.coverage_report(t.zone_links, s["selected"], s["cells"])
+    return ops.coverage_report(t.zone_links, s["selected"], s["chosen"])
 
 
 def monotone_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,7 +385,7 @@ def prepare_model_input(spark: SparkSession, data_dir: str, scenarios=36,
     out = run_path(spark, "prepare_model_input", data_dir)
     write_model_input(rows, out + "/model_input")
     write_table(ops.missing_sources(s["manifest"], s["pairs"], target_year), out + "/missing_source_zones")
-    write_table(ops.coverage_report(t.zone_links, s["selected"], s["cells"]), out + "/coverage_report")
+    write_table(ops.coverage_report(t.zone_links, s["selected"], s["chosen"]), out + "/coverage_report")
     write_table(ops.unmatched_mapping_rows(mapping, series, target_year), out + "/unmatched_mapping_rows")
     summary = (s["selected"].select(F.lit("selected_files").alias("stage"), F.lit(1).alias("n"))
                .unionByName(rows.select(F.lit("model_input_rows").alias("stage"), F.lit(1).alias("n")))
