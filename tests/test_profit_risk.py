@@ -66,7 +66,8 @@ def test_bootstrap_statistics_and_seed(spark):
     again = ops.bootstrap_totals(p.repartition(3), "plant_id", "profit_per_kw", n_draws=10000, seed=3)
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in totals.collect())
     joined = ops.bootstrap_totals(p, "plant_id", "profit_per_kw", n_draws=10000, seed=3, method="join")
-    assert sorted(tuple(r) for r in joined.collect()) == sorted(tuple(r) for r in totals.collect())
+    assert [(r[0], r[1], round(r[2], 9)) for r in sorted(map(tuple, joined.collect()))] == [
+        (r[0], r[1], round(r[2], 9)) for r in sorted(map(tuple, totals.collect()))]
 
 
 def totals(spark, values):

@@ -28,3 +28,20 @@ def small_side(df: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
     if size is not None and size <= limit:
         return F.broadcast(df)
     return df
+
+
+# Largest row count of a materialised side that ``few_rows`` broadcasts.
+BROADCAST_ROWS = 1_000_000
+
+
+def few_rows(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and broadcast it when it has at most ``max_rows``.
+
+    For sides derived from fact tables (such as the list of distinct source files), whose size the
+    optimizer cannot bound in advance: the row count is measured, and a larger side is returned
+    unmarked so that the planner uses a shuffled join instead.
+    """
+    from ventasol.session import cut_lineage
+
+    materialised = cut_lineage(df)
+    return F.broadcast(materialised) if materialised.count() <= max_rows else materialised

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ventasol.functions import (decimal_number, is_decimal, profile_name, round_half_even, scenario_label,
                                 shape_label, tech_code)
 from ventasol.functions.columns import SOLAR_TECHS, WIND_TECHS
-from ventasol.operators.joins import small_side
+from ventasol.operators.joins import few_rows, small_side
 
 DEFAULT_TARGET_YEAR = 2033
 
@@ -54,11 +54,12 @@ def file_manifest(file_names: DataFrame) -> DataFrame:
 def recognised_cells(cf_cells: DataFrame) -> DataFrame:
     """Cells of recognised files with their file-name parts.
 
-    The name is parsed on each row, a narrow step: no join to a file list, so a file holding a large
-    share of all cells never lands in one task.
+    File names are parsed once per distinct name; the resulting file list is materialised and broadcast
+    when its measured row count is small (one row per file), so cells are matched by a hash lookup and a
+    file holding a large share of all cells never lands in one task.
     """
-    parsed = cf_cells.withColumn("_p", parse_file_name(F.col("file_name"))).where(F.col("_p").isNotNull())
-    return parsed.select(*cf_cells.columns, "_p.zone", "_p.tech_raw", "_p.tech", "_p.target_year")
+    manifest = few_rows(file_manifest(cf_cells))
+    return cf_cells.join(manifest, "file_name", "inner")
 
 
 def needed_pairs(zone_links: DataFrame) -> DataFrame:
@@ -119,13 +120,11 @@ def quarantine_cells(cf_cells: DataFrame) -> DataFrame:
 def selected_cells(cf_cells: DataFrame, pairs: DataFrame, target_year: int = DEFAULT_TARGET_YEAR) -> DataFrame:
     """Cells of the files that ``select_relevant_files`` keeps: recognised, of the target year, needed.
 
-    The needed pairs come from the region mapping (a small dimension) and are broadcast.
+    The selected file list is materialised and broadcast when its measured row count is small.
     """
-    cells = recognised_cells(cf_cells.select("file_name", "row_no", "scenario", "value"))
-    need = pairs.select("zone", F.col("technology").alias("tech_raw"))
-    return (cells.where(F.col("target_year") == target_year)
-            .join(small_side(need), ["zone", "tech_raw"], "left_semi")
-            .withColumnRenamed("tech_raw", "technology"))
+    files = few_rows(select_relevant_files(file_manifest(cf_cells), pairs, target_year))
+    cells = cf_cells.select("file_name", "row_no", "scenario", "value")
+    return cells.join(files, "file_name", "inner")
 
 
 def zone_unavailability(cells: DataFrame) -> DataFrame:

@@ -54,33 +54,52 @@ def bootstrap_totals(pool: DataFrame, target_col: str, value_col: str, n_draws:
     partitioned. Picking a scenario in proportion to its rows and then one of its rows is the same as one
     uniform pick from the whole pool.
 
-    The pool of a target has one row per scenario and market year. Draws are generated next to their
-    target row (``explode`` of a sequence), so no draw data is shuffled. Pools up to ``ARRAY_POOL_LIMIT``
-    rows are folded as an array (one row per draw, no join); larger pools, or ``method="join"``, index the
-    pool with ``row_number`` and join each pick to it on (target, position), which scales with any pool.
+    The pool of a target has one row per scenario and market year. Pools up to ``ARRAY_POOL_LIMIT`` rows
+    travel as a sorted array with blocks of draws, which are spread over the cluster; each draw's total is
+    one generated expression of ``life_time + 1`` array lookups, with no join and no shuffle of draws.
+    Larger pools, or ``method="join"``, index the pool with ``row_number`` and join each pick to it on
+    (target, position), which scales with any pool size.
     """
+    extra = [c for c in pool.columns if c not in (target_col, value_col)]
     values = pool.select(F.col(target_col).alias("target"),
-                         F.coalesce(F.col(value_col).cast("double"), F.lit(0.0)).alias("v"),
-                         *[c for c in pool.columns if c not in (target_col, value_col)])
-    order_cols = [c for c in pool.columns if c not in (target_col, value_col)] + ["v"]
+                         F.coalesce(F.col(value_col).cast("double"), F.lit(0.0)).alias("v"), *extra)
+    order_cols = extra + ["v"]
     steps = life_time + 1
     if method == "auto":
         largest = values.groupBy("target").count().agg(F.max("count")).first()[0] or 0
         method = "array" if largest <= ARRAY_POOL_LIMIT else "join"
     if method == "array":
-        arrays = (values.groupBy("target")
-                  .agg(F.array_sort(F.collect_list(F.struct(*order_cols))).alias("pool"))
-                  .select("target", F.transform("pool", lambda e: e["v"]).alias("pool")))
-        draws = arrays.select("target", "pool", F.explode(F.sequence(F.lit(1), F.lit(n_draws))).alias("draw"))
-        size = F.size("pool")
-        total = F.aggregate(
-            F.sequence(F.lit(0), F.lit(steps - 1)), F.lit(0.0),
-            lambda acc, s: acc + F.element_at("pool", (_pick(seed, F.col("target"), F.col("draw"), s, size)
-                                                       + 1).cast("int")))
-        return draws.select(F.col("target").alias(target_col), F.col("draw").cast("int").alias("draw"),
-                            total.alias("total"))
+        return _array_totals(values, order_cols, target_col, n_draws, steps, seed)
     if method != "join":
         raise ValueError(f"unknown method {method!r}")
+    return _join_totals(values, order_cols, target_col, n_draws, steps, seed)
+
+
+DRAW_BLOCK = 1000
+
+
+def _array_totals(values: DataFrame, order_cols: list[str], target_col: str, n_draws: int, steps: int,
+                  seed: int) -> DataFrame:
+    arrays = (values.groupBy("target")
+              .agg(F.array_sort(F.collect_list(F.struct(*order_cols))).alias("pool"))
+              .select("target", F.transform("pool", lambda e: e["v"]).alias("pool")))
+    n_blocks = -(-n_draws // DRAW_BLOCK)
+    parts = values.sparkSession.sparkContext.defaultParallelism
+    blocks = (arrays.select("target", "pool", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"))
+              .repartition(parts, "target", "block"))
+    first = F.col("block") * DRAW_BLOCK + 1
+    last = F.least(first + DRAW_BLOCK - 1, F.lit(n_draws))
+    draws = blocks.select("target", "pool", F.explode(F.sequence(first, last)).alias("draw"))
+    size = F.size("pool")
+    total = F.lit(0.0)
+    for step in range(steps):
+        total = total + F.get("pool", _pick(seed, F.col("target"), F.col("draw"), F.lit(step), size).cast("int"))
+    return draws.select(F.col("target").alias(target_col), F.col("draw").cast("int").alias("draw"),
+                        total.alias("total"))
+
+
+def _join_totals(values: DataFrame, order_cols: list[str], target_col: str, n_draws: int, steps: int,
+                 seed: int) -> DataFrame:
     w = Window.partitionBy("target").orderBy(*order_cols)
     indexed = values.select("target", "v", (F.row_number().over(w) - 1).alias("pos"))
     sizes = indexed.groupBy("target").agg(F.count(F.lit(1)).alias("n"))

@@ -230,20 +230,67 @@ FROM model_inputs WHERE version = 'new'
 # ---------------------------------------------------------------- stages
 
 
-def _stages(t: Tables, target_year: int = TARGET_YEAR) -> dict[str, DataFrame]:
-    """The lazily defined stages of the preparation, keyed by name."""
-    cells = t.cf_cells
-    manifest = ops.file_manifest(cells)
-    pairs = ops.needed_pairs(t.zone_links)
-    selected = ops.select_relevant_files(manifest, pairs, target_year)
-    chosen = ops.selected_cells(cells, pairs, target_year)
-    zones = ops.zone_unavailability(chosen)
-    regions = ops.region_profiles(zones, t.zone_links)
-    knots = ops.monotone_curves(t.curve_points)
-    shape_b = ops.shape_b_profiles(regions, knots)
-    return {"cells": cells, "chosen": chosen, "manifest": manifest, "pairs": pairs, "selected": selected,
-            "zones": zones,
-            "regions": regions, "knots": knots, "shape_b": shape_b}
+class Stages:
+    """The stages of the preparation over one input folder, defined lazily and built once each.
+
+    The zone series feeds the region series, which feeds the shape-B remap and the plant series, so a
+    plan that inlined them would recompute the cell aggregation several times. Stages that later stages
+    read more than once are materialised in the shared checkpoint folder the first time they are used.
+    """
+
+    def __init__(self, tables: Tables, target_year: int = TARGET_YEAR):
+        self.t = tables
+        self.target_year = target_year
+        self._built: dict[str, DataFrame] = {}
+
+    def _once(self, name: str, build, materialise: bool = False) -> DataFrame:
+        if name not in self._built:
+            df = build()
+            self._built[name] = cut_lineage(df) if materialise else df
+        return self._built[name]
+
+    @property
+    def cells(self) -> DataFrame:
+        return self.t.cf_cells
+
+    @property
+    def manifest(self) -> DataFrame:
+        return self._once("manifest", lambda: ops.file_manifest(self.cells))
+
+    @property
+    def pairs(self) -> DataFrame:
+        return self._once("pairs", lambda: ops.needed_pairs(self.t.zone_links))
+
+    @property
+    def selected(self) -> DataFrame:
+        return self._once("selected", lambda: ops.select_relevant_files(self.manifest, self.pairs, self.target_year))
+
+    @property
+    def chosen(self) -> DataFrame:
+        return self._once("chosen", lambda: ops.selected_cells(self.cells, self.pairs, self.target_year))
+
+    @property
+    def zones(self) -> DataFrame:
+        return self._once("zones", lambda: ops.zone_unavailability(self.chosen), materialise=True)
+
+    @property
+    def regions(self) -> DataFrame:
+        return self._once("regions", lambda: ops.region_profiles(self.zones, self.t.zone_links), materialise=True)
+
+    @property
+    def knots(self) -> DataFrame:
+        return self._once("knots", lambda: ops.monotone_curves(self.t.curve_points))
+
+    @property
+    def shape_b(self) -> DataFrame:
+        return self._once("shape_b", lambda: ops.shape_b_profiles(self.regions, self.knots), materialise=True)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return getattr(self, name)
+
+
+def _stages(t: Tables, target_year: int = TARGET_YEAR) -> Stages:
+    return Stages(t, target_year)
 
 
 def zone_series_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,7 +334,7 @@ def cf_cell_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_unavailability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complement stage: unavailability series per zone, technology and scenario, written per series."""
-    zones = cut_lineage(_stages(Tables(spark, data_dir))["zones"])
+    zones = _stages(Tables(spark, data_dir)).zones
     write_table(zones.repartition("profile"), run_path(spark, "zone_unavailability", data_dir) + "/series",
                 partition_by=["profile"])
     return zones
@@ -312,7 +359,7 @@ def monotone_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shape_b_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remap stage: wind region series converted to shape B, written per region and technology."""
-    shape_b = cut_lineage(_stages(Tables(spark, data_dir))["shape_b"])
+    shape_b = _stages(Tables(spark, data_dir)).shape_b
     write_table(shape_b.repartition("region", "technology"),
                 run_path(spark, "shape_b_profiles", data_dir) + "/series", partition_by=["region", "technology"])
     return shape_b
@@ -359,7 +406,7 @@ def export_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone series as wide matrices (hour x scenario) per profile; returns the per-hour scenario maps."""
-    zones = cut_lineage(_stages(Tables(spark, data_dir))["zones"])
+    zones = _stages(Tables(spark, data_dir)).zones
     labels = sorted((r[0] for r in zones.select("scenario").distinct().collect()), key=natural_key)
     write_wide_matrix(zones, run_path(spark, "profile_matrix_export", data_dir) + "/matrices", by="profile",
                       row="hour", column="scenario", value="unavailability", labels=labels)

@@ -24,7 +24,8 @@ def lifetime_cash_flows(spark: SparkSession, data_dir: str, start_year: int = ST
 
 
 def _plant_totals(spark: SparkSession, data_dir: str, seed: int = ops.DEFAULT_SEED) -> DataFrame:
-    pool = profits_frame(spark, data_dir).select("plant_id", "scenario", "year", "profit_per_kw")
+    # The pool is materialised once: the pool-size check and the draws then read the same small table.
+    pool = cut_lineage(profits_frame(spark, data_dir).select("plant_id", "scenario", "year", "profit_per_kw"))
     return ops.bootstrap_totals(pool, "plant_id", "profit_per_kw", seed=seed)
 
 
@@ -36,7 +37,7 @@ def bootstrap_lifetime_income(spark: SparkSession, data_dir: str, seed: int = op
 def bootstrap_tech_income(spark: SparkSession, data_dir: str, seed: int = ops.DEFAULT_SEED) -> DataFrame:
     """10,000 resampled 21-year lifetimes per region-technology group, each totalled."""
     tech = profit_ops.technology_profit(profits_frame(spark, data_dir))
-    pool = tech.select("group_key", "scenario", "year", "profit_per_kw").where("group_key IS NOT NULL")
+    pool = cut_lineage(tech.select("group_key", "scenario", "year", "profit_per_kw").where("group_key IS NOT NULL"))
     return ops.bootstrap_totals(pool, "group_key", "profit_per_kw", seed=seed)
 
 

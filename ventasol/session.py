@@ -33,6 +33,8 @@ def build_session(master: str = "local[*]", app_name: str = "ventasol", shuffle_
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
+    # Small inputs are split across all cores; large files are split by maxPartitionBytes as usual.
+    conf["spark.sql.files.openCostInBytes"] = str(256 * 1024)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
