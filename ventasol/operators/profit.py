@@ -136,3 +136,23 @@ def scenario_income_ranking(profits: DataFrame) -> DataFrame:
                 F.count(F.lit(1)).alias("n_years")))
     w = Window.partitionBy("plant_id").orderBy(F.col("income").desc(), F.col("scenario").asc())
     return agg.select("plant_id", "scenario", "income", "n_years", F.row_number().over(w).alias("rank"))
+
+
+def capture_prices(margins: DataFrame, prices: DataFrame) -> DataFrame:
+    """Dispatch-weighted final price a plant earns per scenario and year, against its region's base price.
+
+    ``capture_price = sum(final_price * dispatch) / sum(dispatch)`` over plant-hours with both values;
+    ``base_price`` is the region-year mean final price; ``value_factor`` is their ratio. Both sides are
+    aggregated before they meet, so the join is between two small tables.
+    """
+    priced = F.col("final_price").isNotNull() & F.col("dispatch").isNotNull()
+    plant = (margins.groupBy("scenario", "year", "plant_id", "region_id")
+             .agg(F.sum(F.when(priced, F.col("dispatch"))).alias("energy"),
+                  F.sum(F.when(priced, F.col("final_price") * F.col("dispatch"))).alias("revenue")))
+    base = (prices.groupBy("scenario", "region_id", "year")
+            .agg(F.avg("final_price").alias("base_price")))
+    out = plant.join(base, ["scenario", "region_id", "year"], "left")
+    capture = F.when(F.col("energy") != 0, F.col("revenue") / F.col("energy"))
+    return out.select("scenario", "year", "plant_id", "region_id", F.coalesce("energy", F.lit(0.0)).alias("energy"),
+                      capture.alias("capture_price"), "base_price").withColumn(
+        "value_factor", F.when(F.col("base_price") != 0, F.col("capture_price") / F.col("base_price")))

@@ -189,6 +189,28 @@ def plant_name_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.plant_name_parts(Tables(spark, data_dir).plants)
 
 
+CAPTURE_PRICE_SQL = _MARGINS_CTE + """,
+base AS (SELECT scenario, region_id, year, avg(final_price) AS base_price FROM p GROUP BY 1, 2, 3),
+cp AS (SELECT scenario, year, plant_id, region_id,
+              sum(CASE WHEN final_price IS NOT NULL AND dispatch IS NOT NULL THEN dispatch END) AS energy,
+              sum(CASE WHEN final_price IS NOT NULL AND dispatch IS NOT NULL THEN final_price * dispatch END) AS revenue
+       FROM m GROUP BY 1, 2, 3, 4)
+SELECT cp.scenario, cp.year, cp.plant_id, cp.region_id, coalesce(energy, 0) AS energy,
+       CASE WHEN energy <> 0 THEN revenue / energy END AS capture_price, base.base_price,
+       CASE WHEN base.base_price <> 0 THEN (CASE WHEN energy <> 0 THEN revenue / energy END) / base.base_price END
+         AS value_factor
+FROM cp LEFT JOIN base ON base.scenario = cp.scenario AND base.region_id = cp.region_id AND base.year = cp.year
+"""
+
+
+def capture_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price a studied plant earns per MWh in each scenario and year, and its ratio to the region's base price."""
+    t = Tables(spark, data_dir)
+    prices = price_ops.price_rows(t.region_results, t.low_cut)
+    margins = ops.hourly_margins(t.plant_results, t.plants, prices)
+    return ops.capture_prices(margins, prices)
+
+
 DEFAULT_SCENARIO = "WS2"
 
 
