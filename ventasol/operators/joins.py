@@ -18,13 +18,15 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def small_side(df: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
+def small_side(df: DataFrame, limit: int = BROADCAST_LIMIT, bounded_by: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when its estimated size is within ``limit``.
 
-    Beyond the limit (or without an estimate) the DataFrame is returned unchanged, so the planner falls
-    back to a shuffled join.
+    ``bounded_by`` names the dimension table whose rows bound ``df``'s (for a side derived from it by
+    joins or aggregates, whose own estimate Spark inflates); its estimate is checked instead. Beyond the
+    limit (or without an estimate) the DataFrame is returned unchanged, so the planner falls back to a
+    shuffled join.
     """
-    size = estimated_bytes(df)
+    size = estimated_bytes(bounded_by if bounded_by is not None else df)
     if size is not None and size <= limit:
         return F.broadcast(df)
     return df

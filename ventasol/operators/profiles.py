@@ -227,7 +227,7 @@ def region_profiles(zone_series: DataFrame, zone_links: DataFrame) -> DataFrame:
     per_row = (entries.groupBy("region", "technology")
                .agg(F.count(F.lit(1)).alias("n_present"), F.min("pos").alias("first_pos")))
     entries = entries.join(per_row, ["region", "technology"])
-    terms = (series.join(small_side(entries), ["zone", "technology"])
+    terms = (series.join(small_side(entries, bounded_by=zone_links), ["zone", "technology"])
              .select("region", "technology", "scenario", "hour", "pos", "first_pos", "n_present",
                      (F.col("weight") * F.col("unavailability")).alias("term")))
     folded = (terms.groupBy("region", "technology", "scenario", "hour")
@@ -368,7 +368,8 @@ def plant_profiles(mapping: DataFrame, region_series: DataFrame, shape_b: DataFr
             .when(F.col("shape").isNull(), F.when(F.col("has_b"), "b").otherwise("a")))
     resolved = (rows.select("kwid", F.col("region").alias("map_region"), "tech_abb", "shape", kind.alias("map_kind"))
                 .where(F.col("map_kind").isNotNull()))
-    joined = series.join(small_side(resolved), (series.region == resolved.map_region) &
+    # one row per mapping row at most (the shape-B flags are distinct), so the mapping bounds it
+    joined = series.join(small_side(resolved, bounded_by=mapping), (series.region == resolved.map_region) &
                          (series.code == resolved.tech_abb) & (series.kind == resolved.map_kind))
     return joined.select("kwid", "region", "tech_abb", "shape", "scenario", "hour", "unavailability")
 

@@ -81,12 +81,13 @@ def plant_name_parts(plants: DataFrame) -> DataFrame:
 
 
 def label_profits(profits: DataFrame, plants: DataFrame, regions: DataFrame) -> DataFrame:
-    """Attach region, region name and name parts from the plant and region dimensions."""
-    parts = plant_name_parts(plants).join(plants.select("plant_id", "region_id"), "plant_id")
+    """Attach region, region name and name parts from the plant and region dimensions (both broadcast)."""
+    parts = plant_name_parts(plants).select("plant_id", F.col("name").alias("plant_name"), "technology", "shape")
+    parts = parts.join(plants.select("plant_id", "region_id"), "plant_id")
     names = regions.select("region_id", "region_name")
-    dims = parts.join(names, "region_id", "left").select(
-        "plant_id", "region_id", "region_name", F.col("name").alias("plant_name"), "technology", "shape")
-    return profits.join(small_side(dims), "plant_id", "left").select(*PROFIT_COLUMNS)
+    labelled = (profits.join(small_side(parts, bounded_by=plants), "plant_id", "left")
+                .join(small_side(names), "region_id", "left"))
+    return labelled.select(*PROFIT_COLUMNS)
 
 
 def technology_profit(profits: DataFrame) -> DataFrame:
@@ -115,13 +116,16 @@ def profit_spread(profits: DataFrame) -> DataFrame:
                  F.stddev_samp("profit_per_kw").alias("sd_profit")))
 
 
-def shape_profit_gap(profits: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Annual profit of each shape-A plant beside its shape-B twin; ``gap = profit_b - profit_a``."""
+def shape_profit_gap(profits: DataFrame, pairs: DataFrame, plants: DataFrame | None = None) -> DataFrame:
+    """Annual profit of each shape-A plant beside its shape-B twin; ``gap = profit_b - profit_a``.
+
+    ``plants``, the table the pairs come from, bounds their size for the broadcast check.
+    """
     pair_ids = pairs.select("plant_id_a", "plant_id_b")
     p = profits.select("plant_id", "scenario", "year", "profit_per_kw")
-    side_a = (p.join(small_side(pair_ids), p.plant_id == pair_ids.plant_id_a)
+    side_a = (p.join(small_side(pair_ids, bounded_by=plants), p.plant_id == pair_ids.plant_id_a)
               .select("plant_id_a", "plant_id_b", "scenario", "year", F.col("profit_per_kw").alias("profit_a")))
-    side_b = (p.join(small_side(pair_ids), p.plant_id == pair_ids.plant_id_b)
+    side_b = (p.join(small_side(pair_ids, bounded_by=plants), p.plant_id == pair_ids.plant_id_b)
               .select("plant_id_a", "plant_id_b", "scenario", "year", F.col("profit_per_kw").alias("profit_b")))
     both = side_a.join(side_b, ["plant_id_a", "plant_id_b", "scenario", "year"], "full_outer")
     return both.select("plant_id_a", "plant_id_b", "scenario", "year", "profit_a", "profit_b",

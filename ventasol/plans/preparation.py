@@ -238,9 +238,10 @@ class Stages:
     read more than once are materialised in the shared checkpoint folder the first time they are used.
     """
 
-    def __init__(self, tables: Tables, target_year: int = TARGET_YEAR):
+    def __init__(self, tables: Tables, target_year: int = TARGET_YEAR, reuse_regions: bool = False):
         self.t = tables
         self.target_year = target_year
+        self.reuse_regions = reuse_regions
         self._built: dict[str, DataFrame] = {}
 
     def _once(self, name: str, build, materialise: bool = False) -> DataFrame:
@@ -275,7 +276,8 @@ class Stages:
 
     @property
     def regions(self) -> DataFrame:
-        return self._once("regions", lambda: ops.region_profiles(self.zones, self.t.zone_links), materialise=True)
+        return self._once("regions", lambda: ops.region_profiles(self.zones, self.t.zone_links),
+                          materialise=self.reuse_regions)
 
     @property
     def knots(self) -> DataFrame:
@@ -289,8 +291,8 @@ class Stages:
         return getattr(self, name)
 
 
-def _stages(t: Tables, target_year: int = TARGET_YEAR) -> Stages:
-    return Stages(t, target_year)
+def _stages(t: Tables, target_year: int = TARGET_YEAR, reuse_regions: bool = False) -> Stages:
+    return Stages(t, target_year, reuse_regions)
 
 
 def zone_series_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,7 +361,7 @@ def monotone_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shape_b_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remap stage: wind region series converted to shape B, written per region and technology."""
-    shape_b = _stages(Tables(spark, data_dir)).shape_b
+    shape_b = _stages(Tables(spark, data_dir), reuse_regions=True).shape_b
     write_table(shape_b.repartition("region", "technology"),
                 run_path(spark, "shape_b_profiles", data_dir) + "/series", partition_by=["region", "technology"])
     return shape_b
@@ -383,7 +385,7 @@ def plant_mapping_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def plant_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plant-mapping row with its region series; rows without one are written as a report."""
     t = Tables(spark, data_dir)
-    s = _stages(t)
+    s = _stages(t, reuse_regions=True)
     mapping = ops.plant_mapping_clean(t.plant_map)
     series = ops.plant_profiles(mapping, s["regions"], s["shape_b"])
     write_table(ops.unmatched_mapping_rows(mapping, series),
@@ -425,7 +427,7 @@ def prepare_model_input(spark: SparkSession, data_dir: str, scenarios=36,
     """
     labels = ops.scenario_choice(scenarios)
     t = Tables(spark, data_dir)
-    s = _stages(t, target_year)
+    s = _stages(t, target_year, reuse_regions=True)
     mapping = ops.plant_mapping_clean(t.plant_map)
     series = ops.plant_profiles(mapping, s["regions"], s["shape_b"]).where(F.col("scenario").isin(labels))
     rows = cut_lineage(ops.model_input_rows(series))

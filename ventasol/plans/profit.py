@@ -176,7 +176,7 @@ def profit_spread_across_scenarios(spark: SparkSession, data_dir: str) -> DataFr
 def shape_profit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual profit of shape-A wind plants beside their shape-B twins."""
     t = Tables(spark, data_dir)
-    return ops.shape_profit_gap(_profits(t), shape_pairs(t.plants))
+    return ops.shape_profit_gap(_profits(t), shape_pairs(t.plants), t.plants)
 
 
 def scenario_income_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

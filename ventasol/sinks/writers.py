@@ -12,10 +12,11 @@ from pyspark.sql import types as T
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write a Parquet table partitioned by ``partition_by``, replacing only the partitions written.
 
-    Rows are clustered by the partition columns first, so each task writes few files per partition.
+    There is no shuffle by the partition columns: a scenario-year can hold a large share of all rows, and
+    clustering it into one task would make that task write it alone. Each task writes its own rows,
+    sorted by partition, so it keeps one file open at a time.
     """
-    (df.repartition(*partition_by)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
