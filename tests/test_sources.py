@@ -81,3 +81,78 @@ def test_model_input_round_trip(spark, tmp_path):
                  for r in back.collect())
     assert got == [("WS1", 7, 1, 0.0, 1003, None), ("WS1", 7, 2, None, 1003, None), ("WS2", 3, 1, 0.1235, 1003, None)]
     assert sorted(n for n in os.listdir(out) if n.startswith("scenario=")) == ["scenario=WS1", "scenario=WS2"]
+
+
+def write_xlsx(path, sheets):
+    """A minimal workbook: shared strings for text, numbers inline; sheets maps name -> list of rows."""
+    strings, index = [], {}
+
+    def cell(ref, v):
+        if v is None:
+            return ""
+        if isinstance(v, str):
+            if v not in index:
+                index[v] = len(strings)
+                strings.append(v)
+            return f'<c r="{ref}" t="s"><v>{index[v]}</v></c>'
+        return f'<c r="{ref}"><v>{v}</v></c>'
+
+    parts = {}
+    for i, (name, rows) in enumerate(sheets.items(), start=1):
+        body = "".join(
+            f'<row r="{r}">' + "".join(cell(f"{chr(65 + c)}{r}", v) for c, v in enumerate(row)) + "</row>"
+            for r, row in enumerate(rows, start=1))
+        parts[f"xl/worksheets/sheet{i}.xml"] = (
+            '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+            f"<sheetData>{body}</sheetData></worksheet>")
+    sheet_list = "".join(f'<sheet name="{n}" sheetId="{i}" r:id="rId{i}"/>' for i, n in enumerate(sheets, start=1))
+    parts["xl/workbook.xml"] = (
+        '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
+        'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
+        f"<sheets>{sheet_list}</sheets></workbook>")
+    rels = "".join(f'<Relationship Id="rId{i}" Type="worksheet" Target="worksheets/sheet{i}.xml"/>'
+                   for i in range(1, len(sheets) + 1))
+    parts["xl/_rels/workbook.xml.rels"] = (
+        f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{rels}</Relationships>')
+    sst = "".join(f"<si><t>{s}</t></si>" for s in strings)
+    parts["xl/sharedStrings.xml"] = (
+        f'<sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">{sst}</sst>')
+    with zipfile.ZipFile(path, "w") as z:
+        for name, xml in parts.items():
+            z.writestr(name, xml)
+
+
+def test_workbook_cells_to_actuals(spark, tmp_path):
+    from ventasol.sources import workbooks
+
+    folder = tmp_path / "wb"
+    folder.mkdir()
+    # made-up observed profiles: a leading empty row, two hours, a trailer row, one missing value
+    write_xlsx(folder / "actuals.xlsx", {
+        "PV_Vektor": [["QA00", "2016"], [None, None], [0.9, 0.8], [0.7, None], [0.95, 0.85]],
+        "Onshore_Vektor": [["1_QA_ShpB"], [None], [0.5]],
+    })
+    cells = workbooks.read_workbook_cells(spark, str(folder))
+    actuals = workbooks.actuals_from_cells(cells)
+    got = sorted(tuple(r) for r in actuals.collect())
+    assert got == [("Onshore_Vektor", "1_QA_ShpB", 1, 0.5), ("PV_Vektor", "2016", 1, 0.8),
+                   ("PV_Vektor", "2016", 3, 0.85), ("PV_Vektor", "QA00", 1, 0.9), ("PV_Vektor", "QA00", 2, 0.7),
+                   ("PV_Vektor", "QA00", 3, 0.95)]
+    only_pv = workbooks.read_workbook_cells(spark, str(folder), sheets=["PV_Vektor"])
+    assert {r["sheet"] for r in only_pv.collect()} == {"PV_Vektor"}
+
+
+def test_unpivot_keeps_missing_cells(spark):
+    from ventasol.operators.profiles import unpivot_scenarios
+
+    wide = spark.createDataFrame([(1, 0.5, None)], "hour int, WS1 double, WS2 double")
+    got = sorted(tuple(r) for r in unpivot_scenarios(wide, ["hour"]).collect())
+    assert got == [(1, "WS1", 0.5), (1, "WS2", None)]
+
+
+def test_zone_plant_label(spark):
+    from ventasol.functions import zone_plant_label
+
+    df = spark.createDataFrame([("QA00", "a"), ("QA00", "b"), ("ES00", None)], "zone string, shape string")
+    got = [r[0] for r in df.select(zone_plant_label("zone", 2033, "shape")).collect()]
+    assert got == ["qa00_2033_qa00_shape_a", "qa00_2033_qa00", "es00_2033_es00"]

@@ -17,4 +17,5 @@ from ventasol.functions.columns import (
     shape_label,
     tech_code,
     zone_code,
+    zone_plant_label,
 )

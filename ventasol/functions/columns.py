@@ -145,3 +145,12 @@ def zone_code(label: Column | str) -> Column:
             .when(lab.rlike(ZONE_SWEDEN_PATTERN), F.regexp_extract(lab, ZONE_SWEDEN_PATTERN, 1))
             .when(lab.rlike(ZONE_LETTERS_PATTERN), F.regexp_extract(lab, ZONE_LETTERS_PATTERN, 1))
             .otherwise(lab))
+
+
+def zone_plant_label(zone: Column | str, year: int | Column | str, shape: Column | str) -> Column:
+    """``<zone>_<year>_<zone>`` in lower case, plus ``_shape_a`` for shape A: the id-list naming of plants."""
+    year_col = F.lit(str(year)) if isinstance(year, int) else _col(year).cast("string")
+    z = F.lower(_col(zone))
+    base = F.concat(z, F.lit("_"), year_col, F.lit("_"), z)
+    s = F.lower(_col(shape))
+    return F.when(s.isin("a", "shape_a"), F.concat(base, F.lit("_shape_a"))).otherwise(base)

@@ -65,6 +65,16 @@ def price_rows(region_results: DataFrame, low_cut: DataFrame) -> DataFrame:
                                                          "final_price")
 
 
+def order_results(df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Sink order: ascending by variant, year, region and hour, NULL last, within each task's output.
+
+    Table partition columns come first, so the writer's own ordering by them is already met.
+    """
+    cols = list(partition_by) + [c for c in ("variant_id", "year", "region_id", "hour")
+                                 if c in df.columns and c not in partition_by]
+    return df.sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in cols])
+
+
 def yearly_price_matrix(prices: DataFrame) -> DataFrame:
     """Mean final price per scenario, region name and year; rows without a region name are dropped."""
     return (prices.where(F.col("region_name").isNotNull())

@@ -414,6 +414,12 @@ def select_scenarios(cf_cells: DataFrame, spec=36) -> DataFrame:
     return counted
 
 
+def unpivot_scenarios(wide: DataFrame, keys: list[str], value_name: str = "value") -> DataFrame:
+    """Scenario columns of a wide table as rows (scenario, value); missing cells are kept as NULL."""
+    scenarios = [c for c in wide.columns if c not in keys]
+    return wide.unpivot(keys, scenarios, "scenario", value_name)
+
+
 MODEL_VARIANT_ID = 1003
 
 

@@ -129,7 +129,7 @@ def hourly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     prices = _prices(spark, data_dir)
     path = table_path(spark, "hourly_prices", data_dir, "prices")
-    write_partitioned(prices, path, ["scenario", "year"])
+    write_partitioned(ops.order_results(prices, ("scenario", "year")), path, ["scenario", "year"])
     stored = read_back(spark, path, prices.schema)
     matrix = ops.pivot_years(ops.yearly_price_matrix(stored))
     write_table(matrix, run_path(spark, "hourly_prices", data_dir) + "/yearly_price_matrix")
