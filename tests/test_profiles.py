@@ -163,3 +163,15 @@ def test_plant_profiles_shape_resolution(spark):
         mapping, region, shape_b)).collect())
     assert unmatched == [5, 6]
     assert F is not None
+
+
+def test_low_output_spells_islands(spark):
+    from ventasol.operators.validation import low_output_spells
+
+    # hours 1-3 and 5-6 low, hour 4 high, hour 8 low after a missing hour 7; a second series never low
+    values = {1: 0.95, 2: 0.9, 3: 1.0, 4: 0.2, 5: 0.91, 6: 0.99, 8: 0.97}
+    rows = [("R", "Wind_Onshore", "WS1", h, v) for h, v in values.items()] + [("S", "LFSolarPV", "WS1", 1, None)]
+    series = spark.createDataFrame(rows, "region string, technology string, scenario string, hour int, "
+                                         "unavailability double")
+    got = sorted(tuple(r) for r in low_output_spells(series, ["region", "technology", "scenario"]).collect())
+    assert got == [("R", "Wind_Onshore", "WS1", 7, 6, 3), ("S", "LFSolarPV", "WS1", 1, 0, 0)]

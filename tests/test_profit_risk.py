@@ -97,3 +97,20 @@ def test_risk_summary_percentiles_are_totals(spark):
     assert r["n_draws"] == 100 and r["mean_total"] == 50.5
     for q, v in ((0.05, r["p05"]), (0.5, r["p50"]), (0.95, r["p95"])):
         assert v in values and abs(values.index(v) + 1 - q * 100) <= 1
+
+
+def test_discounted_bootstrap_stays_within_pool_bounds(spark, small_dir):
+    from ventasol.plans import profit, risk as risk_plans
+
+    totals = risk_plans.bootstrap_discounted_income(spark, small_dir)
+    flows = ops.lifetime_cash_flows(profit.profits_frame(spark, small_dir))
+    bounds = {r["plant_id"]: (r["lo"], r["hi"]) for r in flows.groupBy("plant_id").agg(
+        F.min(F.coalesce("discounted_profit", F.lit(0.0))).alias("lo"),
+        F.max(F.coalesce("discounted_profit", F.lit(0.0))).alias("hi")).collect()}
+    agg = totals.groupBy("plant_id").agg(F.min("total").alias("lo"), F.max("total").alias("hi"),
+                                         F.count(F.lit(1)).alias("n")).collect()
+    assert {r["plant_id"] for r in agg} == set(bounds)
+    for r in agg:
+        lo, hi = bounds[r["plant_id"]]
+        assert r["n"] == 10000
+        assert 21 * lo - 1e-9 <= r["lo"] and r["hi"] <= 21 * hi + 1e-9

@@ -76,3 +76,16 @@ def lifetime_risk(spark: SparkSession, data_dir: str, start_year: int = START_YE
     return ops.risk_summary(totals, "plant_id")
 
 
+
+
+def bootstrap_discounted_income(spark: SparkSession, data_dir: str, start_year: int = START_YEAR,
+                                rate: float = RATE, seed: int = ops.DEFAULT_SEED) -> DataFrame:
+    """Resampled lifetimes of each plant's discounted annual profits: the present value of lifetime income.
+
+    Same resampling as ``bootstrap_lifetime_income`` (10,000 draws of 21 picks per plant, fixed by the
+    seed), over ``discounted_profit`` (profit discounted to ``start_year`` at ``rate``) instead of the
+    undiscounted profit.
+    """
+    flows = ops.lifetime_cash_flows(profits_frame(spark, data_dir), start_year, rate)
+    pool = cut_lineage(flows.select("plant_id", "scenario", "year", "discounted_profit"))
+    return ops.bootstrap_totals(pool, "plant_id", "discounted_profit", seed=seed)
