@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with reference SQL run by DuckDB over the same Parquet tables."""
+"""Comparison of a Spark result with the SQL statement of the same query, run by DuckDB over the same Parquet tables."""
 
 import datetime
 import decimal

@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 
 TARGET_YEAR = ops.DEFAULT_TARGET_YEAR
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the queries (DuckDB)
 
 _FILE_PATTERN = ("([A-Z0-9]+)_CapacityFactors_(CSP_noStorage_0h_dispatched|CSP_noStorage|LFSolarPV|"
                  "Solar PV farm|Wind_Onshore|Wind_Offshore)_([0-9]{4})")

@@ -14,7 +14,7 @@ from ventasol.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-# Final hourly prices (reference SQL over the input tables).
+# Final hourly prices, as a DuckDB SQL statement over the input tables.
 HOURLY_PRICES_SQL = """
 SELECT r.scenario, r.variant_id, r.region_id, r.run_id, r.year, r.hour,
        make_timestamp(r.year, 1, 1, 0, 0, 0) + to_hours(r.hour - 1) AS ts,
