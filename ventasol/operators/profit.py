@@ -119,17 +119,21 @@ def profit_spread(profits: DataFrame) -> DataFrame:
 def shape_profit_gap(profits: DataFrame, pairs: DataFrame, plants: DataFrame | None = None) -> DataFrame:
     """Annual profit of each shape-A plant beside its shape-B twin; ``gap = profit_b - profit_a``.
 
-    ``plants``, the table the pairs come from, bounds their size for the broadcast check.
+    Each pair lists its two plants with their side; profit rows meet that small list (bounded by
+    ``plants``, broadcast) once and are folded per pair, scenario and year, so the profits are computed in
+    one pass. A pair-year appears when either plant has a profit row.
     """
-    pair_ids = pairs.select("plant_id_a", "plant_id_b")
-    p = profits.select("plant_id", "scenario", "year", "profit_per_kw")
-    side_a = (p.join(small_side(pair_ids, bounded_by=plants), p.plant_id == pair_ids.plant_id_a)
-              .select("plant_id_a", "plant_id_b", "scenario", "year", F.col("profit_per_kw").alias("profit_a")))
-    side_b = (p.join(small_side(pair_ids, bounded_by=plants), p.plant_id == pair_ids.plant_id_b)
-              .select("plant_id_a", "plant_id_b", "scenario", "year", F.col("profit_per_kw").alias("profit_b")))
-    both = side_a.join(side_b, ["plant_id_a", "plant_id_b", "scenario", "year"], "full_outer")
-    return both.select("plant_id_a", "plant_id_b", "scenario", "year", "profit_a", "profit_b",
-                       (F.col("profit_b") - F.col("profit_a")).alias("gap"))
+    roles = pairs.select("plant_id_a", "plant_id_b", F.explode(F.array(
+        F.struct(F.col("plant_id_a").alias("plant_id"), F.lit("a").alias("side")),
+        F.struct(F.col("plant_id_b").alias("plant_id"), F.lit("b").alias("side")))).alias("r"))
+    roles = roles.select("plant_id_a", "plant_id_b", "r.plant_id", "r.side")
+    rows = profits.select("plant_id", "scenario", "year", "profit_per_kw").join(
+        small_side(roles, bounded_by=plants), "plant_id")
+    folded = (rows.groupBy("plant_id_a", "plant_id_b", "scenario", "year")
+              .agg(F.max(F.when(F.col("side") == "a", F.col("profit_per_kw"))).alias("profit_a"),
+                   F.max(F.when(F.col("side") == "b", F.col("profit_per_kw"))).alias("profit_b")))
+    return folded.select("plant_id_a", "plant_id_b", "scenario", "year", "profit_a", "profit_b",
+                         (F.col("profit_b") - F.col("profit_a")).alias("gap"))
 
 
 def scenario_income_ranking(profits: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ventasol.operators import versions as ops
-from ventasol.session import run_path
+from ventasol.session import cut_lineage, run_path
 from ventasol.sinks.writers import write_table
 from ventasol.sources.tables import Tables
 
@@ -139,14 +139,16 @@ def model_input_full_load_hours(spark: SparkSession, data_dir: str) -> DataFrame
 def compare_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version comparison job: status of every plant before and after the shape-id exchange.
 
-    Writes the ordered report, the pair list and the status counts to a fresh run folder and returns the
-    report in report order.
+    The statuses of both phases come from one pass over the exports and are materialised once; the
+    ordered report, the pair list and the status counts are written to a fresh run folder and the report
+    is returned in report order.
     """
     old, new, plants = _sides(spark, data_dir)
-    report = ops.swap_report(old, new, plants).cache()
+    statuses = cut_lineage(ops.phase_status(old, new, ops.partner_map(ops.shape_pairs(plants)), plants))
+    report = ops.swap_report(old, new, plants, statuses)
     out = run_path(spark, "compare_versions", data_dir)
     ordered = ops.order_report(report)
     write_table(ordered.coalesce(1), out + "/report")
     write_table(ops.shape_pairs(plants).orderBy("plant_id_a").coalesce(1), out + "/pairs")
-    write_table(ops.status_counts(old, new, plants), out + "/status_counts")
+    write_table(ops.status_counts(old, new, plants, statuses), out + "/status_counts")
     return ordered
