@@ -337,14 +337,22 @@ def cf_cell_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_unavailability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complement stage: unavailability series per zone, technology and scenario, written per series."""
     zones = _stages(Tables(spark, data_dir)).zones
-    write_table(zones.repartition("profile"), run_path(spark, "zone_unavailability", data_dir) + "/series",
-                partition_by=["profile"])
+    # one series set per zone and raw technology; each is bounded by hours x scenarios
+    write_table(zones.repartition("zone", "technology"),
+                run_path(spark, "zone_unavailability", data_dir) + "/series", partition_by=["zone", "technology"])
     return zones
 
 
 def region_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine stage: region series from weighted or single source zones."""
-    return _stages(Tables(spark, data_dir))["regions"]
+    """Combine stage: region series from weighted or single source zones.
+
+    Weighted zones without a series (skipped in the sums) are written as a report.
+    """
+    t = Tables(spark, data_dir)
+    s = _stages(t)
+    write_table(ops.absent_weighted_zones(t.zone_links, s.selected),
+                run_path(spark, "region_profiles", data_dir) + "/absent_weighted_zones")
+    return s.regions
 
 
 def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:

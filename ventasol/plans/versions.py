@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ventasol.operators import versions as ops
 from ventasol.session import cut_lineage, run_path
@@ -120,9 +121,15 @@ def version_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def version_diff_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per plant: Match, Different, Only in OLD or Only in NEW between the old and new exports."""
+    """Per plant: Match, Different, Only in OLD or Only in NEW between the old and new exports.
+
+    The statuses are materialised once; the number of plants per status is written as a report.
+    """
     old, new, _ = _sides(spark, data_dir)
-    return ops.diff_status(old, new)
+    statuses = cut_lineage(ops.diff_status(old, new))
+    write_table(statuses.groupBy("status").agg(F.count(F.lit(1)).alias("n_plants")),
+                run_path(spark, "version_diff_status", data_dir) + "/status_counts")
+    return statuses
 
 
 def diff_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
