@@ -1,7 +1,6 @@
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from ventasol import functions as vf
 
@@ -80,4 +79,3 @@ def test_no_python_udf_in_function_plans(spark):
     df = one_col(spark, ["7_IT_CN_ShpB"]).select(vf.zone_code("v"), vf.tech_code("v"), vf.shape_label("v"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert F is not None

@@ -2,7 +2,6 @@ import bisect
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from ventasol.operators import profiles as ops
 from ventasol.sources.tables import SCHEMAS
@@ -162,7 +161,6 @@ def test_plant_profiles_shape_resolution(spark):
     unmatched = sorted(r["kwid"] for r in ops.unmatched_mapping_rows(mapping, ops.plant_profiles(
         mapping, region, shape_b)).collect())
     assert unmatched == [5, 6]
-    assert F is not None
 
 
 def test_low_output_spells_islands(spark):
