@@ -6,13 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ventasol.operators import profit as profit_ops
 from ventasol.operators import risk as ops
-from ventasol.plans.profit import profits_frame
+from ventasol.plans.profit import _PROFIT_CTE, profits_frame
 from ventasol.session import cut_lineage, run_path
 from ventasol.sinks.writers import write_table
 
 START_YEAR = 2030
 RATE = 0.08
 
+LIFETIME_CASH_FLOWS_SQL = _PROFIT_CTE + f"""
+SELECT scenario, year, plant_id, region_name, technology,
+       CASE WHEN technology IN ('wind_on', 'wind_off') AND year BETWEEN 2023 AND 2032 THEN 'a'
+            WHEN technology IN ('wind_on', 'wind_off') AND year BETWEEN 2033 AND 2050 THEN 'b'
+            ELSE shape END AS shape,
+       profit_per_kw,
+       CASE WHEN year > {START_YEAR} THEN profit_per_kw / pow(1 + {RATE}, year - {START_YEAR}) ELSE profit_per_kw END
+         AS discounted_profit,
+       technology || '_' || region_name AS tech_region
+FROM prof
+"""
+
 
 def lifetime_cash_flows(spark: SparkSession, data_dir: str, start_year: int = START_YEAR,
                         rate: float = RATE) -> DataFrame:
