@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ventasol.operators import profiles as ops
 from ventasol.session import cut_lineage, run_path
-from ventasol.sinks.writers import natural_key, write_csv, write_model_input, write_table, write_wide_matrix
+from ventasol.sinks.writers import (natural_key, write_concurrently, write_csv, write_model_input, write_table,
+                                    write_wide_matrix)
 from ventasol.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -440,15 +441,18 @@ def prepare_model_input(spark: SparkSession, data_dir: str, scenarios=36,
     series = ops.plant_profiles(mapping, s["regions"], s["shape_b"]).where(F.col("scenario").isin(labels))
     rows = cut_lineage(ops.model_input_rows(series))
     out = run_path(spark, "prepare_model_input", data_dir)
-    write_model_input(rows, out + "/model_input")
-    write_table(ops.missing_sources(s["manifest"], s["pairs"], target_year), out + "/missing_source_zones")
-    write_table(ops.coverage_report(t.zone_links, s["selected"], s["chosen"]), out + "/coverage_report")
-    write_table(ops.unmatched_mapping_rows(mapping, series, target_year), out + "/unmatched_mapping_rows")
     summary = (s["selected"].select(F.lit("selected_files").alias("stage"), F.lit(1).alias("n"))
                .unionByName(rows.select(F.lit("model_input_rows").alias("stage"), F.lit(1).alias("n")))
                .unionByName(rows.select("scenario").distinct().select(F.lit("scenarios_written").alias("stage"),
                                                                        F.lit(1).alias("n")))
                .groupBy("stage").agg(F.sum("n").alias("count")))
-    write_csv(summary, out + "/stage_summary", single_file=True)
+    write_concurrently(
+        lambda: write_model_input(rows, out + "/model_input"),
+        lambda: write_table(ops.missing_sources(s["manifest"], s["pairs"], target_year),
+                            out + "/missing_source_zones"),
+        lambda: write_table(ops.coverage_report(t.zone_links, s["selected"], s["chosen"]), out + "/coverage_report"),
+        lambda: write_table(ops.unmatched_mapping_rows(mapping, series, target_year),
+                            out + "/unmatched_mapping_rows"),
+        lambda: write_csv(summary, out + "/stage_summary", single_file=True))
     log.info("model input written to %s", out)
     return rows

@@ -8,7 +8,7 @@ from ventasol.operators import profit as profit_ops
 from ventasol.operators import risk as ops
 from ventasol.plans.profit import _PROFIT_CTE, profits_frame
 from ventasol.session import cut_lineage, run_path
-from ventasol.sinks.writers import write_table
+from ventasol.sinks.writers import write_concurrently, write_table
 
 START_YEAR = 2030
 RATE = 0.08
@@ -78,13 +78,15 @@ def lifetime_risk(spark: SparkSession, data_dir: str, start_year: int = START_YE
     """
     profits = cut_lineage(profits_frame(spark, data_dir))
     out = run_path(spark, "lifetime_risk", data_dir)
-    write_table(ops.lifetime_cash_flows(profits, start_year, rate), out + "/cash_flows", partition_by=["scenario"])
     pool = profits.select("plant_id", "scenario", "year", "profit_per_kw")
     totals = cut_lineage(ops.bootstrap_totals(pool, "plant_id", "profit_per_kw", seed=seed))
-    write_table(totals, out + "/totals")
-    write_table(ops.histogram(totals, "plant_id"), out + "/histogram")
-    write_table(ops.box_stats(totals, "plant_id"), out + "/box_stats")
-    write_table(ops.ecdf(totals, "plant_id"), out + "/ecdf")
+    write_concurrently(
+        lambda: write_table(ops.lifetime_cash_flows(profits, start_year, rate), out + "/cash_flows",
+                            partition_by=["scenario"]),
+        lambda: write_table(totals, out + "/totals"),
+        lambda: write_table(ops.histogram(totals, "plant_id"), out + "/histogram"),
+        lambda: write_table(ops.box_stats(totals, "plant_id"), out + "/box_stats"),
+        lambda: write_table(ops.ecdf(totals, "plant_id"), out + "/ecdf"))
     return ops.risk_summary(totals, "plant_id")
 
 

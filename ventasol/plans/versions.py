@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ventasol.operators import versions as ops
 from ventasol.session import cut_lineage, run_path
-from ventasol.sinks.writers import write_table
+from ventasol.sinks.writers import write_concurrently, write_table
 from ventasol.sources.tables import Tables
 
 MERGE_VERSIONS_SQL = """
@@ -155,7 +155,8 @@ def compare_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     report = ops.swap_report(old, new, plants, statuses)
     out = run_path(spark, "compare_versions", data_dir)
     ordered = ops.order_report(report)
-    write_table(ordered.coalesce(1), out + "/report")
-    write_table(ops.shape_pairs(plants).orderBy("plant_id_a").coalesce(1), out + "/pairs")
-    write_table(ops.status_counts(old, new, plants, statuses), out + "/status_counts")
+    write_concurrently(
+        lambda: write_table(ordered.coalesce(1), out + "/report"),
+        lambda: write_table(ops.shape_pairs(plants).orderBy("plant_id_a").coalesce(1), out + "/pairs"),
+        lambda: write_table(ops.status_counts(old, new, plants, statuses), out + "/status_counts"))
     return ordered

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,3 +79,16 @@ def write_wide_matrix(long: DataFrame, path: str, by: str, row: str, column: str
     wide = long.groupBy(by, row).pivot(column, labels).agg(F.first(value))
     out = wide.select(by, row, *[F.col(f"`{c}`").cast(T.DecimalType(20, scale)).alias(c) for c in labels])
     write_csv(out.repartition(by).sortWithinPartitions(by, row), path, partition_by=[by])
+
+
+def write_concurrently(*writes, max_parallel: int = 4) -> None:
+    """Run independent writes (callables) as concurrent Spark jobs and wait for all of them.
+
+    Each write is its own job; submitting them together lets the scheduler fill idle executors with
+    tasks of the other outputs. The first failure is raised after all writes have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(writes)))) as pool:
+        futures = [pool.submit(w) for w in writes]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
