@@ -9,7 +9,7 @@ from ventasol.operators import prices as price_ops
 from ventasol.operators import profit as ops
 from ventasol.operators.versions import shape_pairs
 from ventasol.session import run_path, table_path
-from ventasol.sinks.writers import read_back, write_partitioned, write_table
+from ventasol.sinks.writers import read_back, write_concurrently, write_partitioned, write_table
 from ventasol.sources.tables import Tables
 
 _MARGINS_CTE = """
@@ -158,8 +158,9 @@ def plant_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     margins = _margins(t)
     profits = ops.label_profits(ops.annual_profit_per_kw(margins), t.plants, t.regions)
     path = table_path(spark, "plant_profitability", data_dir, "profits")
-    write_partitioned(profits, path, ["scenario"])
-    write_table(ops.missing_prices(margins), run_path(spark, "plant_profitability", data_dir) + "/missing_prices")
+    report = run_path(spark, "plant_profitability", data_dir) + "/missing_prices"
+    write_concurrently(lambda: write_partitioned(profits, path, ["scenario"]),
+                       lambda: write_table(ops.missing_prices(margins), report))
     return read_back(spark, path, profits.schema).select(*ops.PROFIT_COLUMNS)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ventasol.operators import results as ops
 from ventasol.session import cut_lineage, run_path, table_path
-from ventasol.sinks.writers import read_back, write_partitioned, write_table
+from ventasol.sinks.writers import read_back, write_concurrently, write_partitioned, write_table
 from ventasol.sources.tables import SCHEMAS, Tables
 
 log = logging.getLogger(__name__)
@@ -129,12 +129,12 @@ def ingest_results(spark: SparkSession, data_dir: str, kind: str, results: DataF
     rows = results if results is not None else getattr(Tables(spark, data_dir), table)
     accepted, quarantined = ops.split_accepted(rows, kind)
     path = table_path(spark, f"ingest_{table}", data_dir, "table")
-    write_partitioned(accepted, path, ["scenario", "year"])
     run = run_path(spark, f"ingest_{table}", data_dir)
-    write_table(quarantined, run + "/quarantine")
     loaded = (accepted.groupBy("scenario", "member").agg(F.count(F.lit(1)).alias("n_rows"))
               .withColumn("loaded_at", F.current_timestamp()))
-    write_table(loaded, run + "/load_log")
+    write_concurrently(lambda: write_partitioned(accepted, path, ["scenario", "year"]),
+                       lambda: write_table(quarantined, run + "/quarantine"),
+                       lambda: write_table(loaded, run + "/load_log"))
     for r in spark.read.parquet(run + "/load_log").orderBy("scenario", "member").toLocalIterator():
         log.info("%s: %d rows loaded from %s", r["scenario"], r["n_rows"], r["member"])
     scenarios = accepted.select("scenario").distinct()
