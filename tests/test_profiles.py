@@ -158,9 +158,9 @@ def test_plant_profiles_shape_resolution(spark):
         "region string, technology string, kwid long, shape string, regid int, tech_abb string")
     got = sorted((r["kwid"], r["unavailability"]) for r in ops.plant_profiles(mapping, region, shape_b).collect())
     assert got == [(1, 0.4), (2, 0.3), (3, 0.3), (4, 0.7), (4, 0.7)]
-    unmatched = sorted(r["kwid"] for r in ops.unmatched_mapping_rows(mapping, ops.plant_profiles(
-        mapping, region, shape_b)).collect())
-    assert unmatched == [5, 6]
+    report = ops.mapping_without_series(mapping, region, shape_b).collect()
+    assert sorted((r["kwid"], r["expected_series"]) for r in report) == [
+        (5, "wind_on_2033_R_shape_c"), (6, "wind_on_2033_r _shape_a")]
 
 
 def test_low_output_spells_islands(spark):

@@ -347,41 +347,60 @@ def shape_b_profiles(region_series: DataFrame, knots: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- plants
 
-def plant_profiles(mapping: DataFrame, region_series: DataFrame, shape_b: DataFrame) -> DataFrame:
-    """Each plant-mapping row with its region series for the plant's technology and shape.
-
-    ``mapping`` is ``plant_mapping_clean`` output. Regions match exactly as stored and ``tech_abb``
-    matches the code of the series' technology. Shape ``a`` takes the region series, ``b`` the shape-B
-    series, NULL the shape-B series when the region and technology have one and the region series
-    otherwise; other shapes find nothing. Repeated mapping rows repeat the series.
-    """
+def _series_sets(region_series: DataFrame, shape_b: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All series rows keyed by (region, code, kind), and the distinct keys that have a shape-B series."""
     a_series = region_series.select("region", tech_code("technology").alias("code"), F.lit("a").alias("kind"),
                                     "scenario", "hour", "unavailability")
     b_series = shape_b.select("region", tech_code("technology").alias("code"), F.lit("b").alias("kind"),
                               "scenario", "hour", F.col("unavailability_b").alias("unavailability"))
-    series = a_series.unionByName(b_series)
-    has_b = b_series.select("region", "code").distinct().withColumn("has_b", F.lit(True))
-    has_b = has_b.withColumnRenamed("region", "b_region")
+    has_b = (b_series.select(F.col("region").alias("b_region"), "code").distinct()
+             .withColumn("has_b", F.lit(True)))
+    return a_series.unionByName(b_series), has_b
+
+
+def resolve_mapping(mapping: DataFrame, has_b: DataFrame) -> DataFrame:
+    """Mapping rows with the series kind they take: ``a`` (region series) or ``b`` (shape-B series).
+
+    Shape ``a`` and ``b`` take their own kind; NULL takes ``b`` where the region and technology have a
+    shape-B series, else ``a``; other shapes take none (NULL kind).
+    """
     rows = mapping.select("kwid", "region", "tech_abb", "shape")
     rows = rows.join(small_side(has_b), (rows.region == has_b.b_region) & (rows.tech_abb == has_b.code), "left")
     kind = (F.when(F.col("shape") == "a", "a").when(F.col("shape") == "b", "b")
             .when(F.col("shape").isNull(), F.when(F.col("has_b"), "b").otherwise("a")))
-    resolved = (rows.select("kwid", F.col("region").alias("map_region"), "tech_abb", "shape", kind.alias("map_kind"))
-                .where(F.col("map_kind").isNotNull()))
+    return rows.select("kwid", F.col("region").alias("map_region"), "tech_abb", "shape", kind.alias("map_kind"))
+
+
+def plant_profiles(mapping: DataFrame, region_series: DataFrame, shape_b: DataFrame) -> DataFrame:
+    """Each plant-mapping row with its region series for the plant's technology and shape.
+
+    ``mapping`` is ``plant_mapping_clean`` output. Regions match exactly as stored and ``tech_abb``
+    matches the code of the series' technology. Shape ``a`` takes the region series, ``b`` the shape-B
+    series, NULL the shape-B series when the region and technology have one and the region series
+    otherwise; other shapes find nothing. Repeated mapping rows repeat the series.
+    """
+    series, has_b = _series_sets(region_series, shape_b)
+    resolved = resolve_mapping(mapping, has_b).where(F.col("map_kind").isNotNull())
     # one row per mapping row at most (the shape-B flags are distinct), so the mapping bounds it
     joined = series.join(small_side(resolved, bounded_by=mapping), (series.region == resolved.map_region) &
                          (series.code == resolved.tech_abb) & (series.kind == resolved.map_kind))
     return joined.select("kwid", "region", "tech_abb", "shape", "scenario", "hour", "unavailability")
 
 
-def unmatched_mapping_rows(mapping: DataFrame, plant_series: DataFrame, target_year: int = DEFAULT_TARGET_YEAR
-                           ) -> DataFrame:
-    """Mapping rows that received no series, with the series name they expected."""
-    keys = ["kwid", "region", "tech_abb"]
-    found = plant_series.select(*keys, "shape").distinct()
-    missing = mapping.join(found, [mapping[k].eqNullSafe(found[k]) for k in keys + ["shape"]], "left_anti")
-    return missing.withColumn("expected_series",
-                              profile_name("tech_abb", target_year, "region", "shape"))
+def mapping_without_series(mapping: DataFrame, region_series: DataFrame, shape_b: DataFrame,
+                           target_year: int = DEFAULT_TARGET_YEAR) -> DataFrame:
+    """Mapping rows that ``plant_profiles`` gives no series, with the series name they expected.
+
+    Checked against the distinct (region, technology code, kind) keys of the available series, so the
+    plant series themselves are not built for this report.
+    """
+    series, has_b = _series_sets(region_series, shape_b)
+    keys = series.select("region", "code", "kind").distinct()
+    resolved = resolve_mapping(mapping, has_b)
+    missing = resolved.join(keys, (resolved.map_region == keys.region) & (resolved.tech_abb == keys.code) &
+                            (resolved.map_kind == keys.kind), "left_anti")
+    return missing.select("kwid", F.col("map_region").alias("region"), "tech_abb", "shape",
+                          profile_name("tech_abb", target_year, "map_region", "shape").alias("expected_series"))
 
 
 # ---------------------------------------------------------------- scenarios and export rows

@@ -397,7 +397,7 @@ def plant_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _stages(t, reuse_regions=True)
     mapping = ops.plant_mapping_clean(t.plant_map)
     series = ops.plant_profiles(mapping, s["regions"], s["shape_b"])
-    write_table(ops.unmatched_mapping_rows(mapping, series),
+    write_table(ops.mapping_without_series(mapping, s["regions"], s["shape_b"]),
                 run_path(spark, "plant_profiles", data_dir) + "/unmatched_mapping_rows")
     return series
 
@@ -451,7 +451,7 @@ def prepare_model_input(spark: SparkSession, data_dir: str, scenarios=36,
         lambda: write_table(ops.missing_sources(s["manifest"], s["pairs"], target_year),
                             out + "/missing_source_zones"),
         lambda: write_table(ops.coverage_report(t.zone_links, s["selected"], s["chosen"]), out + "/coverage_report"),
-        lambda: write_table(ops.unmatched_mapping_rows(mapping, series, target_year),
+        lambda: write_table(ops.mapping_without_series(mapping, s["regions"], s["shape_b"], target_year),
                             out + "/unmatched_mapping_rows"),
         lambda: write_csv(summary, out + "/stage_summary", single_file=True))
     log.info("model input written to %s", out)
