@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ventasol.operators import prices as ops
-from ventasol.session import run_path, table_path
+from ventasol.session import cut_lineage, run_path, table_path
 from ventasol.sinks.writers import read_back, write_partitioned, write_table
 from ventasol.sources.tables import Tables
 
@@ -138,7 +138,7 @@ def hourly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean final price per scenario, region name and year; also written with one column per year."""
-    matrix = ops.yearly_price_matrix(_prices(spark, data_dir))
+    matrix = cut_lineage(ops.yearly_price_matrix(_prices(spark, data_dir)))
     write_table(ops.pivot_years(matrix), run_path(spark, "yearly_price_matrix", data_dir) + "/matrix")
     return matrix
 
