@@ -133,11 +133,21 @@ def price_summary(region_results: DataFrame) -> DataFrame:
 
 
 def price_duration_curve(prices: DataFrame) -> DataFrame:
-    """Rank each region-year's hours by final price, highest first, NULL last, ties by hour."""
-    w = (Window.partitionBy("scenario", "region_id", "year")
-         .orderBy(F.col("final_price").desc_nulls_last(), F.col("hour").asc()))
-    return prices.select("scenario", "region_id", "year", F.row_number().over(w).alias("rank"), "hour",
-                         "final_price")
+    """Rank each region-year's hours by final price, highest first, NULL last, ties by hour.
+
+    Repeated (hour, price) rows are counted first (map-side), the window ranks the distinct rows with
+    running counts, and each distinct row is expanded back into its run of consecutive ranks. A region-year
+    holding many copies therefore sorts only its distinct rows.
+    """
+    keys = ["scenario", "region_id", "year"]
+    distinct = prices.groupBy(*keys, "hour", "final_price").agg(F.count(F.lit(1)).alias("copies"))
+    w = (Window.partitionBy(*keys)
+         .orderBy(F.col("final_price").desc_nulls_last(), F.col("hour").asc())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = distinct.withColumn("last_rank", F.sum("copies").over(w))
+    first = (F.col("last_rank") - F.col("copies") + 1).cast("int")
+    return ranked.select(*keys, F.explode(F.sequence(first, F.col("last_rank").cast("int"))).alias("rank"),
+                         "hour", "final_price")
 
 
 def approx_price_percentiles(prices: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -49,13 +49,12 @@ def split_accepted(results: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]
 def duplicate_keys(results: DataFrame, kind: str) -> DataFrame:
     """Rows, distinct keys, repeated keys and exact repeats per scenario and year.
 
-    The first shuffle is keyed by (scenario, year, id, run, hour); grouping by all columns and then by the
-    key reuses that partitioning, so only the small per-key counts move again.
+    Exact copies collapse in the first grouping's map-side partial counts, so even a row repeated very
+    many times never gathers in one task; only distinct rows, then per-key counts, are shuffled.
     """
     id_col = KINDS[kind]["id"]
     key = ["scenario", "year", id_col, "run_id", "hour"]
-    per_row = (results.repartition(*key)
-               .groupBy(*results.columns).agg(F.count(F.lit(1)).alias("c")))
+    per_row = results.groupBy(*results.columns).agg(F.count(F.lit(1)).alias("c"))
     per_key = per_row.groupBy(*key).agg(F.sum("c").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     return (per_key.groupBy("scenario", "year")
             .agg(F.sum("rows").alias("n_rows"), F.count(F.lit(1)).alias("n_keys"),
