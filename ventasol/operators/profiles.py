@@ -332,8 +332,10 @@ def shape_b_profiles(region_series: DataFrame, knots: DataFrame) -> DataFrame:
 
     The lookup is computed once per distinct value and joined back; NULL stays NULL.
     """
-    curve = F.when(F.col("technology") == "Wind_Onshore", "wind_on").when(
-        F.col("technology") == "Wind_Offshore", "wind_off")
+    curve = None
+    for raw, name in CURVE_OF_TECH.items():
+        test = F.col("technology") == raw
+        curve = F.when(test, name) if curve is None else curve.when(test, name)
     wind = (region_series.where(F.col("technology").isin(*WIND_TECHS))
             .withColumn("tech", curve))
     distinct_values = (wind.where(F.col("unavailability").isNotNull())
