@@ -137,3 +137,29 @@ def test_stream_restart_counts_each_file_once(spark, tmp_path, small_dir):
     for g, w in zip(got, want):
         assert g[:4] == w[:4] and g[5:] == w[5:]
         assert g[4] == pytest.approx(w[4], rel=1e-9)
+
+
+def test_rerun_monitor_flags_redeliveries_across_restarts(spark, tmp_path):
+    schema = SCHEMAS["region_results"]
+    t0 = datetime.datetime(2026, 3, 2, 8, 0)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+
+    def land(name, member, written, year, hours):
+        rows = [region_row(member, written, h, 1.0, year=year) for h in hours]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(landing / name))
+
+    land("f1", "a/SQLLoader_RegResults_2033_0_1.dat", t0, 2033, [1, 2, 3, 3])
+    land("f2", "b/SQLLoader_RegResults_2033_0_1.dat", t0 + datetime.timedelta(hours=1), 2033, [2, 3, 4])
+    land("f3", "a/SQLLoader_RegResults_2034_0_1.dat", t0, 2034, [1, 2])
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    monitors.stream_rerun_monitor(spark, str(landing), sink, ckpt, files_per_batch=2)
+    land("f4", "b/SQLLoader_RegResults_2033_0_2.dat", t0 + datetime.timedelta(days=3), 2033, [1])
+    monitors.stream_rerun_monitor(spark, str(landing), sink, ckpt, files_per_batch=2)
+    final = monitors.stream_rerun_monitor(spark, str(landing), sink, ckpt)
+    got = sorted((r["member"], r["year"], r["n_rows"], r["n_hours"], r["n_hours_redelivered"], r["is_rerun"])
+                 for r in final.collect())
+    assert got == [("a/SQLLoader_RegResults_2033_0_1.dat", 2033, 4, 3, 0, False),
+                   ("a/SQLLoader_RegResults_2034_0_1.dat", 2034, 2, 2, 0, False),
+                   ("b/SQLLoader_RegResults_2033_0_1.dat", 2033, 3, 3, 2, True),
+                   ("b/SQLLoader_RegResults_2033_0_2.dat", 2033, 1, 1, 1, True)]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ventasol.sources.tables import SCHEMAS
 
@@ -86,3 +87,77 @@ def stream_dispatch_totals(spark: SparkSession, landing: str, sink: str, checkpo
     aggregates = dispatch_totals_aggregates(_arrivals(spark, landing, "plant_results", files_per_batch))
     _run(aggregates, sink, checkpoint, once)
     return latest_result(spark, sink, aggregates.schema)
+
+
+REDELIVERY_SCHEMA = T.StructType([
+    T.StructField("scenario", T.StringType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("member", T.StringType()),
+    T.StructField("written_at", T.TimestampNTZType()),
+    T.StructField("n_rows", T.LongType()),
+    T.StructField("n_hours", T.LongType()),
+    T.StructField("n_hours_redelivered", T.LongType()),
+    T.StructField("is_rerun", T.BooleanType()),
+])
+
+_DELIVERED_STATE = T.StructType([T.StructField("hours", T.ArrayType(T.IntegerType()))])
+
+
+def _flag_redeliveries(key, frames, state):
+    """Per (scenario, year): compare each arriving file's hours with the hours delivered before it.
+
+    The state is the set of hours already delivered for the scenario-year (at most one year of hours),
+    so it stays bounded however many files arrive. Files of one micro-batch are taken in write order.
+    """
+    import numpy as np
+    import pandas as pd
+
+    delivered = set(state.get[0]) if state.exists else set()
+    batch = pd.concat(list(frames), ignore_index=True)
+    out = []
+    files = (batch.groupby("member", sort=False)
+             .agg(written_at=("written_at", "max"), n_rows=("hour", "size"))
+             .reset_index().sort_values(["written_at", "member"]))
+    for member, written_at, n_rows in zip(files["member"], files["written_at"], files["n_rows"]):
+        hours = set(int(h) for h in batch.loc[batch["member"] == member, "hour"].dropna())
+        again = len(hours & delivered)
+        out.append((key[0], key[1], member, written_at, int(n_rows), len(hours), again, again > 0))
+        delivered |= hours
+    state.update((np.array(sorted(delivered), dtype=np.int32).tolist(),))
+    yield pd.DataFrame(out, columns=REDELIVERY_SCHEMA.fieldNames())
+
+
+def redelivery_flags(rows: DataFrame) -> DataFrame:
+    """Stateful per-(scenario, year) flags of arriving files that repeat already delivered hours."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    return (rows.select("scenario", "year", "member", "written_at", "hour")
+            .groupBy("scenario", "year")
+            .applyInPandasWithState(_flag_redeliveries, REDELIVERY_SCHEMA, _DELIVERED_STATE, "append",
+                                    GroupStateTimeout.NoTimeout))
+
+
+def stream_rerun_monitor(spark: SparkSession, landing: str, sink: str, checkpoint: str, once: bool = True,
+                         files_per_batch: int = 1, table: str = "region_results") -> DataFrame:
+    """Flag result files that re-deliver hours of a scenario-year already delivered by earlier files.
+
+    One output row per arrived file: its rows and distinct hours, how many of those hours earlier files
+    of the same scenario and year already held, and ``is_rerun`` when any did (a second archive of the
+    same year, or a rerun file). Rows are appended per micro-batch; a retried batch replaces its own
+    output, and the checkpoint keeps the delivered hours, so a restart neither repeats nor loses a file.
+    """
+    flags = redelivery_flags(_arrivals(spark, landing, table, files_per_batch))
+
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id:012d}")
+
+    writer = (flags.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+              .foreachBatch(append_batch))
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
+    query = writer.start()
+    if once:
+        query.awaitTermination()
+    try:
+        return spark.read.schema(REDELIVERY_SCHEMA).parquet(f"{sink}/batch=*")
+    except Exception:  # nothing arrived yet
+        return spark.createDataFrame([], REDELIVERY_SCHEMA)
