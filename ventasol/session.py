@@ -43,6 +43,25 @@ def build_session(master: str = "local[*]", app_name: str = "ventasol", shuffle_
     return spark
 
 
+def recommended_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 128 * 1024 * 1024) -> dict:
+    """Sizing for a cluster run over ``input_bytes`` of input on ``total_cores`` executor cores.
+
+    The initial shuffle partition count gives about ``target_partition_bytes`` per partition of the
+    largest shuffle (the fact join moves at most the input's used columns), at least two waves of tasks,
+    and adaptive execution coalesces small partitions and splits skewed ones from there. Scan splits
+    match the same size so a task's input fits executor memory with room for sorting.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(target_partition_bytes // 8),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
+
+
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the runtime SQL settings the jobs depend on to an existing session."""
     for key, value in DEFAULT_CONF.items():
