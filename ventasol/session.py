@@ -46,12 +46,13 @@ def build_session(master: str = "local[*]", app_name: str = "ventasol", shuffle_
 def recommended_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 128 * 1024 * 1024) -> dict:
     """Sizing for a cluster run over ``input_bytes`` of input on ``total_cores`` executor cores.
 
-    The initial shuffle partition count gives about ``target_partition_bytes`` per partition of the
-    largest shuffle (the fact join moves at most the input's used columns), at least two waves of tasks,
-    and adaptive execution coalesces small partitions and splits skewed ones from there. Scan splits
-    match the same size so a task's input fits executor memory with room for sorting.
+    The initial shuffle partition count aims at ``target_partition_bytes`` of input per partition, with at
+    least two and at most 25 waves of tasks (more partitions only add shuffle bookkeeping; a shuffle moves
+    only the projected columns, so real partitions stay near the target). Adaptive execution coalesces
+    small partitions and splits skewed ones from there. Scan splits match the same size so a task's input
+    fits executor memory with room for sorting.
     """
-    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    partitions = min(25 * total_cores, max(2 * total_cores, -(-input_bytes // target_partition_bytes)))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
