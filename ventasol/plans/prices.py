@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ventasol.operators import prices as ops
 from ventasol.session import cut_lineage, run_path, table_path
-from ventasol.sinks.writers import read_back, write_partitioned, write_table
+from ventasol.sinks.writers import read_back, write_concurrently, write_partitioned, write_table
 from ventasol.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -129,11 +129,11 @@ def hourly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     prices = _prices(spark, data_dir)
     path = table_path(spark, "hourly_prices", data_dir, "prices")
-    write_partitioned(ops.order_results(prices, ("scenario", "year")), path, ["scenario", "year"])
-    stored = read_back(spark, path, prices.schema)
-    matrix = ops.pivot_years(ops.yearly_price_matrix(stored))
-    write_table(matrix, run_path(spark, "hourly_prices", data_dir) + "/yearly_price_matrix")
-    return stored.select(*ops.PRICE_COLUMNS)
+    matrix = ops.pivot_years(ops.yearly_price_matrix(prices))
+    write_concurrently(
+        lambda: write_partitioned(ops.order_results(prices, ("scenario", "year")), path, ["scenario", "year"]),
+        lambda: write_table(matrix, run_path(spark, "hourly_prices", data_dir) + "/yearly_price_matrix"))
+    return read_back(spark, path, prices.schema).select(*ops.PRICE_COLUMNS)
 
 
 def yearly_price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
