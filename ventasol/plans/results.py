@@ -155,20 +155,22 @@ def ingest_plant_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_results(spark: SparkSession, data_dir: str, kind: str, batch: DataFrame | None = None) -> DataFrame:
     """Merge result rows into the stored latest-delivery table by key.
 
-    Stored rows of the scenarios in the batch are merged with the batch by the same latest-wins rule
-    (an order-free maximum), materialised in the shared checkpoint folder to cut the read of the table
-    out of the plan, and written back over those scenarios' partitions. Merging the same rows again, or
-    files in another order, leaves the table as it is.
+    The table is partitioned by scenario and year (both part of the key). Stored rows of the
+    scenario-years in the batch are merged with the batch by the same latest-wins rule (an order-free
+    maximum), materialised in the shared checkpoint folder to cut the read of the table out of the plan,
+    and written back over those partitions only, so a rerun file rewrites one scenario-year. Merging the
+    same rows again, or files in another order, leaves the table as it is.
     """
     table = _KIND_TABLE[kind]
     rows = batch if batch is not None else getattr(Tables(spark, data_dir), table)
-    path = table_path(spark, f"upsert_{table}", data_dir, "latest")
+    path = table_path(spark, f"upsert_{table}", data_dir, "latest_by_year")
     incoming = ops.latest_rows(rows, kind)
     schema = incoming.schema
-    stored = read_back(spark, path, schema).join(incoming.select("scenario").distinct(), "scenario", "left_semi")
+    touched = incoming.select("scenario", "year").distinct()
+    stored = read_back(spark, path, schema).join(touched, ["scenario", "year"], "left_semi")
     merged = ops.latest_rows(stored.unionByName(incoming), kind)
     merged = cut_lineage(merged)
-    write_partitioned(merged, path, ["scenario"])
+    write_partitioned(merged, path, ["scenario", "year"])
     return read_back(spark, path, schema).select(*schema.fieldNames())
 
 
