@@ -10,7 +10,8 @@ LINKS = SCHEMAS["zone_links"]
 
 
 def zone_series(spark, rows):
-    return spark.createDataFrame(rows, "zone string, technology string, scenario string, hour int, unavailability double")
+    return spark.createDataFrame(
+        rows, "zone string, technology string, scenario string, hour int, unavailability double")
 
 
 def links(spark, rows):

@@ -8,7 +8,8 @@ from ventasol.operators import risk as ops
 
 def test_annual_profit_worked_case(spark):
     margins = spark.createDataFrame(
-        [("WS1", 1, 1, 2031, h, 2.0, d, -5.0, p) for h, (p, d) in enumerate([(80.0, 100.0), (40.0, 50.0), (None, 70.0)])],
+        [("WS1", 1, 1, 2031, h, 2.0, d, -5.0, p)
+         for h, (p, d) in enumerate([(80.0, 100.0), (40.0, 50.0), (None, 70.0)])],
         "scenario string, plant_id long, region_id long, year int, hour int, capacity double, dispatch double, "
         "var_cost double, final_price double")
     margins = margins.withColumn("margin", (F.col("final_price") + F.col("var_cost")) * F.col("dispatch"))

@@ -64,7 +64,8 @@ def test_result_archives_and_loose_files(spark, tmp_path):
         (11, 2, -3.5, 100.0, 40.0)]
     loose = tmp_path / "loose"
     loose.mkdir()
-    (loose / "SQLLoader_RegResults_2031_0_1.dat").write_text("\n".join(PREAMBLE + [region_record(4, 9, 3.25, year=2031)]))
+    body = "\n".join(PREAMBLE + [region_record(4, 9, 3.25, year=2031)])
+    (loose / "SQLLoader_RegResults_2031_0_1.dat").write_text(body)
     got = files.read_result_files(spark, str(loose), "region", scenario="WS1").collect()
     assert [(r["scenario"], r["region_id"], r["year"], r["hour"], r["price"]) for r in got] == [
         ("WS1", 4, 2031, 9, 3.25)]

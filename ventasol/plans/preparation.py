@@ -130,7 +130,8 @@ rp AS (SELECT * FROM weighted UNION ALL SELECT * FROM single)
 
 REGION_PROFILES_SQL = "WITH " + _REGION_CTE + "SELECT * FROM rp"
 
-_NUMBER_COMMA = ("CASE WHEN regexp_full_match(replace(trim({c}), ',', '.'), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') "
+_NUMBER_COMMA = ("CASE WHEN regexp_full_match(replace(trim({c}), ',', '.'), "
+                 "'[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') "
                  "THEN TRY_CAST(replace(trim({c}), ',', '.') AS DOUBLE) END")
 
 _KNOTS_CTE = f"""

@@ -71,8 +71,10 @@ os AS (SELECT o.scenario, o.variant_id, coalesce(pm.partner_id, o.plant_id) AS p
               o.unavailability, o.rid FROM o LEFT JOIN pm ON pm.plant_id = o.plant_id),
 t1 AS (SELECT *, 1 AS side FROM o UNION ALL SELECT *, 2 AS side FROM n),
 t2 AS (SELECT *, 1 AS side FROM os UNION ALL SELECT *, 2 AS side FROM n),
-r1 AS (SELECT plant_id, bit_or(side) AS sides FROM t1 GROUP BY scenario, variant_id, plant_id, hour, unavailability, rid),
-r2 AS (SELECT plant_id, bit_or(side) AS sides FROM t2 GROUP BY scenario, variant_id, plant_id, hour, unavailability, rid),
+r1 AS (SELECT plant_id, bit_or(side) AS sides FROM t1
+       GROUP BY scenario, variant_id, plant_id, hour, unavailability, rid),
+r2 AS (SELECT plant_id, bit_or(side) AS sides FROM t2
+       GROUP BY scenario, variant_id, plant_id, hour, unavailability, rid),
 s1 AS (SELECT plant_id, CASE WHEN bit_or(sides) = 1 THEN 'Only in OLD' WHEN bit_or(sides) = 2 THEN 'Only in NEW'
                              WHEN min(sides) = 3 THEN 'Match' ELSE 'Different' END AS status FROM r1 GROUP BY plant_id),
 s2 AS (SELECT plant_id, CASE WHEN bit_or(sides) = 1 THEN 'Only in OLD' WHEN bit_or(sides) = 2 THEN 'Only in NEW'
