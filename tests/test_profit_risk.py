@@ -115,3 +115,14 @@ def test_discounted_bootstrap_stays_within_pool_bounds(spark, small_dir):
         lo, hi = bounds[r["plant_id"]]
         assert r["n"] == 10000
         assert 21 * lo - 1e-9 <= r["lo"] and r["hi"] <= 21 * hi + 1e-9
+
+
+def test_scarcity_hours_islands(spark):
+    from ventasol.operators.prices import scarcity_hours
+
+    # hour 2 appears twice (one price above, one below the threshold); hours 2-3 and 6 are scarce
+    rows = [("WS1", 1, 2033, h, p) for h, p in [(1, 50.0), (2, 1500.0), (2, 10.0), (3, 1000.0), (4, None),
+                                                (6, 3000.0)]]
+    prices = spark.createDataFrame(rows, "scenario string, region_id long, year int, hour int, final_price double")
+    r = scarcity_hours(prices).first()
+    assert (r["n_hours"], r["n_scarcity_hours"], r["share"], r["longest_run"]) == (5, 3, 0.6, 2)

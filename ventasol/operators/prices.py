@@ -184,3 +184,26 @@ def scenario_price_ranking(prices: DataFrame) -> DataFrame:
          .orderBy(F.col("mean_final_price").desc_nulls_last(), F.col("scenario").asc()))
     return means.select("region_id", "year", "scenario", "mean_final_price",
                         F.row_number().over(w).alias("rank"))
+
+
+def scarcity_hours(prices: DataFrame, threshold: float = 1000.0) -> DataFrame:
+    """Hours of a region-year whose final price reaches ``threshold``, their share and the longest run.
+
+    Counts are over distinct hours (a repeated or re-delivered hour counts once; it is a scarcity hour
+    when any of its prices reaches the threshold). Runs of consecutive scarcity hours are found as gaps
+    and islands within each region-year, a window over at most one year of hours.
+    """
+    keys = ["scenario", "region_id", "year"]
+    hours = (prices.groupBy(*keys, "hour")
+             .agg(F.max((F.col("final_price") >= threshold).cast("int")).alias("scarce")))
+    scarce = hours.where(F.col("scarce") == 1)
+    w = Window.partitionBy(*keys).orderBy("hour")
+    runs = (scarce.withColumn("island", F.col("hour") - F.row_number().over(w))
+            .groupBy(*keys, "island").agg(F.count(F.lit(1)).alias("run")))
+    longest = runs.groupBy(*keys).agg(F.max("run").alias("longest_run"))
+    totals = hours.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_hours"),
+                                      F.sum(F.coalesce("scarce", F.lit(0))).alias("n_scarcity_hours"))
+    return (totals.join(longest, keys, "left")
+            .select(*keys, "n_hours", F.col("n_scarcity_hours").cast("long").alias("n_scarcity_hours"),
+                    (F.col("n_scarcity_hours") / F.col("n_hours")).alias("share"),
+                    F.coalesce("longest_run", F.lit(0)).cast("long").alias("longest_run")))

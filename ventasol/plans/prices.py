@@ -221,3 +221,27 @@ def _finished(spark: SparkSession, ledger_path: str) -> list[str]:
 
 def _price_schema(spark: SparkSession, data_dir: str):
     return _prices(spark, data_dir).schema
+
+
+SCARCITY_THRESHOLD = 1000.0
+
+SCARCITY_HOURS_SQL = _PRICES_CTE + f"""
+, h AS (SELECT scenario, region_id, year, hour,
+               max(CASE WHEN final_price >= {SCARCITY_THRESHOLD} THEN 1 ELSE 0 END) AS scarce
+        FROM p GROUP BY ALL),
+isl AS (SELECT scenario, region_id, year,
+               hour - row_number() OVER (PARTITION BY scenario, region_id, year ORDER BY hour) AS island
+        FROM h WHERE scarce = 1),
+lr AS (SELECT scenario, region_id, year, max(run) AS longest_run
+       FROM (SELECT scenario, region_id, year, island, count(*) AS run FROM isl GROUP BY ALL) GROUP BY ALL),
+t AS (SELECT scenario, region_id, year, count(*) AS n_hours, sum(scarce) AS n_scarcity_hours FROM h GROUP BY ALL)
+SELECT t.scenario, t.region_id, t.year, t.n_hours, CAST(t.n_scarcity_hours AS BIGINT) AS n_scarcity_hours,
+       t.n_scarcity_hours / t.n_hours AS share, CAST(coalesce(lr.longest_run, 0) AS BIGINT) AS longest_run
+FROM t LEFT JOIN lr ON lr.scenario = t.scenario AND lr.region_id = t.region_id AND lr.year = t.year
+"""
+
+
+def scarcity_hours(spark: SparkSession, data_dir: str, threshold: float = SCARCITY_THRESHOLD) -> DataFrame:
+    """Per scenario, region and year: hours with a final price of at least ``threshold`` (1000 by
+    default), their share of the hours and the longest run of consecutive such hours."""
+    return ops.scarcity_hours(_price_rows(spark, data_dir), threshold)
