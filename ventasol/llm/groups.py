@@ -15,18 +15,15 @@ def components(links: DataFrame) -> DataFrame:
     nodes point past their parent to its parent (path halving). Rounds grow with the logarithm of the longest chain.
     Links stay in the cluster; a node with very many links is reduced by partial minima before any shuffle.
     """
-    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .where("a != b").distinct(), "links")
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b")
     while True:
+        edges = stored(edges.distinct(), "links")
         parent = edges.groupBy("a").agg(F.min("b").alias("p"), F.count("*").alias("n"))
-        hooked = edges.join(parent, "a")
-        moved = hooked.select(F.explode(F.array(
-            F.struct("a", F.col("p").alias("b")), F.struct(F.col("b").alias("a"), F.col("p").alias("b")))).alias("e"))
         above = parent.select(F.col("a").alias("b"), F.col("p").alias("up"))
-        following = stored(moved.select("e.*").where("a != b").distinct().join(above, "b", "left")
-                           .select("a", F.coalesce("up", "b").alias("b"), F.col("up").isNotNull().alias("changed"))
-                           .union(parent.select("a", F.col("p"), F.col("n") > 1))
-                           .groupBy("a", "b").agg(F.max("changed").alias("changed")), "links")
-        edges = following.select("a", "b")
-        if following.where("changed").isEmpty():
+        if parent.where("n > 1").isEmpty() and edges.join(above, "b", "left_semi").isEmpty():
             return edges.toDF("node", "root").union(edges.select("b", "b").distinct())
+        passed = edges.join(parent, "a").where("b != p").select(F.greatest("b", "p").alias("a"), F.least("b", "p").alias("b"))
+        hooked = parent.select("a", F.col("p").alias("b"))
+        edges = hooked.union(passed).join(above, "b", "left").select("a", F.coalesce("up", "b").alias("b"))
+        # A root that has found a parent keeps its own link to it.
+        edges = edges.union(hooked)

@@ -27,6 +27,8 @@ from ventasol.llm.text import Words, chunks, mix, row_sums
 
 # 42 bands of 6 registers miss a pair of 80 % similarity once in 300,000 times. The register count is a prime.
 REGISTERS, BANDS, ROWS = 257, 42, 6
+# Members of each group that a bucket compares once the first links are known.
+DRAWS = 3
 
 _EMPTY = np.uint64((1 << 64) - 1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -87,23 +89,27 @@ def _verified(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) ->
     return stored(sides.mapInArrow(lambda batches: _similar(batches, shingle, percent), "a long, b long"), "similar")
 
 
-def _untested(buckets: DataFrame, roots: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs (a, b) to compare: in each bucket, one member of every group with one of the bucket's largest group.
+def _untested(buckets: DataFrame, roots: DataFrame | None = None) -> DataFrame:
+    """Pairs (a, b) to compare: in each bucket, members of every group with members of the bucket's largest group.
 
-    Later turns draw other members, each bucket its own, so groups that touch only at their edges meet as well.
-    The pairs grow with the buckets' groups, never with the square of a bucket.
+    At first every member is a group of its own. Given ``roots``, each bucket draws DRAWS members of each group at
+    random, so groups that touch only at their edges meet as well. The pairs grow with the buckets' groups, never with
+    the square of a bucket.
     """
-    grouped = buckets.withColumn("root", F.col("content"))
+    grouped, draws = buckets.withColumn("root", F.col("content")), 1
     if roots is not None:
-        grouped = (buckets.join(roots.withColumnRenamed("node", "content"), "content", "left")
-                   .withColumn("root", F.coalesce("root", "content")))
-    order = F.xxhash64("content", F.lit(turn), *(["band"] if turn else []))
-    drawn = (grouped.groupBy("band", "root").agg(F.min(F.struct(order, "content")).alias("one"), F.count("*").alias("n"))
-             .select("band", "n", F.col("one.content").alias("content")))
-    centre = (drawn.groupBy("band").agg(F.max(F.struct("n", "content")).alias("top"), F.count("*").alias("groups"))
-              .where("groups > 1").select("band", F.col("top.content").alias("centre")))
-    return (drawn.join(centre, "band").where("content != centre")
-            .select(F.greatest("content", "centre").alias("a"), F.least("content", "centre").alias("b")).distinct())
+        grouped, draws = (buckets.join(roots.withColumnRenamed("node", "content"), "content", "left")
+                          .withColumn("root", F.coalesce("root", "content"))), DRAWS
+    drawn = grouped.groupBy("band", "root").agg(
+        F.count("*").alias("n"),
+        F.array(*(F.min(F.struct(F.xxhash64("content", "band", F.lit(k)), "content")) for k in range(draws))).alias("drawn"))
+    centre = (drawn.groupBy("band").agg(F.max(F.struct("n", F.xxhash64("root").alias("order"), "root", "drawn")).alias("top"),
+                                        F.count("*").alias("groups"))
+              .where("groups > 1").select("band", "top.root", F.col("top.drawn").alias("centre")))
+    pairs = (drawn.join(centre.withColumnRenamed("root", "main"), "band").where("root != main")
+             .select(F.explode(F.arrays_zip("drawn", "centre")).alias("p"))
+             .select(F.col("p.drawn.content").alias("x"), F.col("p.centre.content").alias("y")))
+    return pairs.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -122,20 +128,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     first = filled.groupBy("content").agg(F.min("doc_id").alias("doc_id"))
     chosen = first.join(buckets.select("content").distinct(), "content", "left_semi")
     texts = stored(docs.join(chosen, "doc_id").select("content", "text"), "texts")
-    links, roots, turn = None, None, 0
-    while True:
-        found = _verified(_untested(buckets, roots, turn), texts, shingle, percent)
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        roots, turn = stored(components(links), "roots"), turn + 1
+    links = _verified(_untested(buckets), texts, shingle, percent)
+    roots = stored(components(links), "roots")
+    more = _verified(_untested(buckets, roots), texts, shingle, percent)
+    roots = stored(components(roots.toDF("a", "b").union(more)), "roots")
 
     named = first.select("content", F.col("doc_id").alias("component_id"))
-    if roots is not None:
-        grouped = first.join(roots.withColumnRenamed("node", "content"), "content")
-        smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("smallest"))
-        named = (named.join(grouped.join(smallest, "root").select("content", "smallest"), "content", "left")
-                 .select("content", F.coalesce("smallest", "component_id").alias("component_id")))
+    grouped = first.join(roots.withColumnRenamed("node", "content"), "content")
+    smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("smallest"))
+    named = (named.join(grouped.join(smallest, "root").select("content", "smallest"), "content", "left")
+             .select("content", F.coalesce("smallest", "component_id").alias("component_id")))
     key = F.when(F.col("n_shingles") > 0, F.col("content"))
     component = F.coalesce("component_id", "doc_id")
     return (sketches.select("doc_id", "n_shingles", key.alias("content")).join(named, "content", "left")
