@@ -33,6 +33,9 @@ RULES = (
     ("digit_share", 0.1, 0.3),
 )
 GOOD, BAD = 1, 2
+# How much more rarely than it seems a rule is taken to object to a good document. Without this, votes alone can't tell
+# one poor kind that fails a single rule from good documents to which the rule objects by mistake.
+TRUST = 10
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
@@ -113,6 +116,7 @@ def fit(patterns: list[tuple[int, int]], rounds: int = 50) -> dict[int, float]:
         belief /= belief.sum(axis=1, keepdims=True)
         mass = belief * weight[:, None]
         bad, good = mass.T @ objects + 0.1, mass.T @ agrees + 0.1
+        bad[0] /= TRUST
         total = np.log(mass.sum(axis=0) + 1e-9) + objects @ np.log(bad / (bad + good)).T + agrees @ np.log(good / (bad + good)).T
         belief = np.exp(total - total.max(axis=1, keepdims=True))
     return dict(zip(codes.tolist(), (belief[:, 0] / belief.sum(axis=1)).tolist()))

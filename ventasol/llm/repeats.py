@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ventasol.llm.storage import stored
+from ventasol.llm.storage import free_name, stored
 from ventasol.llm.text import Words, chunks, joined
 
 # Text bytes whose windows are looked up together.
@@ -185,10 +185,10 @@ def without_repeats(docs: DataFrame, finish: Callable[[pa.RecordBatch, Words, np
             keep = ~_covered(words, places, length)
             yield finish(part.select(range(width)), words, keep, joined(words, keep))
 
-    width = len(docs.columns)
+    width, places = len(docs.columns), free_name(docs, "places")
     ids = repeats.select("doc_id")
-    touched = docs.join(ids, "doc_id", "left_semi").join(repeats.select("doc_id", F.col("places").alias("places_")), "doc_id")
-    touched = touched.select(*(docs[c] for c in docs.columns), "places_")
+    touched = (docs.join(ids, "doc_id", "left_semi").join(repeats.withColumnRenamed("places", places), "doc_id")
+               .select(*docs.columns, places))
     return (docs.join(ids, "doc_id", "left_anti").select(docs.columns).mapInArrow(run, schema)
             .union(touched.mapInArrow(run, schema)))
 
