@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # A decimal literal: optional sign, digits, optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
+# The same with digits on one side of the point only (``.5``, ``5.``), as market-model result files write numbers.
+LOOSE_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 # Raw technology names of the capacity-factor files and their short codes.
 TECH_CODES = {
     "LFSolarPV": "pv",
@@ -25,6 +28,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(text: Column | str) -> Column:
+    """Text without surrounding white space of any kind (tabs and line ends too)."""
+    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+
+
 def round_half_even(x: Column | str, digits: int) -> Column:
     """Round to ``digits`` decimals, ties to even, as ``numpy.round`` does (scale, ``rint``, unscale)."""
     scale = float(10 ** digits)
@@ -33,18 +41,18 @@ def round_half_even(x: Column | str, digits: int) -> Column:
 
 def is_decimal(text: Column | str, decimal_comma: bool = False) -> Column:
     """True when the trimmed text is a decimal literal (a comma may stand for the point)."""
-    t = F.trim(_col(text))
+    t = strip(_col(text))
     if decimal_comma:
         t = F.regexp_replace(t, ",", ".")
     return F.coalesce(t.rlike(DECIMAL_PATTERN), F.lit(False))
 
 
-def decimal_number(text: Column | str, decimal_comma: bool = False) -> Column:
-    """Parse trimmed text as a double; anything that is not a decimal literal gives NULL."""
-    t = F.trim(_col(text))
+def decimal_number(text: Column | str, decimal_comma: bool = False, pattern: str = DECIMAL_PATTERN) -> Column:
+    """Parse trimmed text as a double; anything that does not match ``pattern`` gives NULL."""
+    t = strip(_col(text))
     if decimal_comma:
         t = F.regexp_replace(t, ",", ".")
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    return F.when(t.rlike(pattern), t.try_cast("double"))
 
 
 def tech_code(raw: Column | str) -> Column:
@@ -58,12 +66,12 @@ def tech_code(raw: Column | str) -> Column:
 
 def scenario_label(header: Column | str) -> Column:
     """Scenario column header to its label: surrounding blanks removed and ``1982.0`` read as ``1982``."""
-    return F.regexp_replace(F.trim(_col(header)), r"^([0-9]+)\.0$", "$1")
+    return F.regexp_replace(strip(_col(header)), r"^([0-9]+)\.0$", "$1")
 
 
 def shape_label(raw: Column | str) -> Column:
     """Plant-mapping shape to ``a``, ``b`` or another label; empty, ``nan`` and NULL give NULL."""
-    t = F.lower(F.trim(_col(raw)))
+    t = F.lower(strip(_col(raw)))
     t = F.when(~t.isin("", "nan"), t)
     return F.regexp_replace(t, "^shape_", "")
 
@@ -93,7 +101,7 @@ def hour_date(year: Column | str, hour: Column | str) -> Column:
 
 def normalized_name(name: Column | str) -> Column:
     """Plant name without surrounding blanks, lower-cased."""
-    return F.lower(F.trim(_col(name)))
+    return F.lower(strip(_col(name)))
 
 
 def plant_technology(name: Column | str) -> Column:

@@ -339,6 +339,8 @@ def cf_cell_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_unavailability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complement stage: unavailability series per zone, technology and scenario, written per series."""
     zones = _stages(Tables(spark, data_dir)).zones
+    # Two raw technologies can share a profile name; the lower unavailability of each hour then stands for both.
+    zones = zones.groupBy("profile", "scenario", "hour").agg(F.min("unavailability").alias("unavailability"))
     # one series set per zone and raw technology; each is bounded by hours x scenarios
     write_table(zones.repartition("zone", "technology"),
                 run_path(spark, "zone_unavailability", data_dir) + "/series", partition_by=["zone", "technology"])
@@ -389,14 +391,14 @@ def region_shape_plants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plant_mapping_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checked plant mapping with normalised shape labels."""
-    return ops.plant_mapping_clean(Tables(spark, data_dir).plant_map)
+    return ops.plant_mapping_clean(Tables(spark, data_dir).as_stored("plant_map"))
 
 
 def plant_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plant-mapping row with its region series; rows without one are written as a report."""
     t = Tables(spark, data_dir)
     s = _stages(t, reuse_regions=True)
-    mapping = ops.plant_mapping_clean(t.plant_map)
+    mapping = ops.plant_mapping_clean(t.as_stored("plant_map"))
     series = ops.plant_profiles(mapping, s["regions"], s["shape_b"])
     write_table(ops.mapping_without_series(mapping, s["regions"], s["shape_b"]),
                 run_path(spark, "plant_profiles", data_dir) + "/unmatched_mapping_rows")
@@ -419,6 +421,8 @@ def export_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone series as wide matrices (hour x scenario) per profile; returns the per-hour scenario maps."""
     zones = _stages(Tables(spark, data_dir)).zones
+    # Two raw technologies can share a profile name; the lower unavailability of each hour then stands for both.
+    zones = zones.groupBy("profile", "scenario", "hour").agg(F.min("unavailability").alias("unavailability"))
     labels = sorted((r[0] for r in zones.select("scenario").distinct().collect()), key=natural_key)
     write_wide_matrix(zones, run_path(spark, "profile_matrix_export", data_dir) + "/matrices", by="profile",
                       row="hour", column="scenario", value="unavailability", labels=labels)
@@ -426,20 +430,23 @@ def profile_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.map_from_entries(F.collect_list(F.struct("scenario", "unavailability"))).alias("values")))
 
 
-def prepare_model_input(spark: SparkSession, data_dir: str, scenarios=36,
+def prepare_model_input(spark: SparkSession, data_dir: str, scenarios=None,
                         target_year: int = TARGET_YEAR) -> DataFrame:
-    """Whole preparation job: capacity-factor cells to per-plant model input for the chosen scenarios.
+    """Whole preparation job: capacity-factor cells to per-plant model input for every weather scenario.
+
+    ``scenarios`` restricts the run to a choice of them (see ``scenario_choice``).
 
     Stages: file manifest and needed pairs, selection, zone unavailability, weighted and single-zone
     region series, monotone curves and the shape-B remap, plant series by mapping row, scenario choice
     and the five-column model layout, written as one CSV per scenario. Reports of the run: missing
     source zones, coverage gaps, mapping rows without a series and a count of outputs per stage.
     """
-    labels = ops.scenario_choice(scenarios)
     t = Tables(spark, data_dir)
     s = _stages(t, target_year, reuse_regions=True)
-    mapping = ops.plant_mapping_clean(t.plant_map)
-    series = ops.plant_profiles(mapping, s["regions"], s["shape_b"]).where(F.col("scenario").isin(labels))
+    mapping = ops.plant_mapping_clean(t.as_stored("plant_map"))
+    series = ops.plant_profiles(mapping, s["regions"], s["shape_b"])
+    if scenarios is not None:
+        series = series.where(F.col("scenario").isin(ops.scenario_choice(scenarios)))
     rows = cut_lineage(ops.model_input_rows(series))
     out = run_path(spark, "prepare_model_input", data_dir)
     summary = (s["selected"].select(F.lit("selected_files").alias("stage"), F.lit(1).alias("n"))

@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ventasol.operators import prices as ops
 from ventasol.session import cut_lineage, run_path, table_path
@@ -125,14 +126,16 @@ def hourly_prices_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price job: write final hourly prices partitioned by scenario and year, and the yearly matrix.
 
-    Returns the stored price table. Rerunning replaces the partitions written.
+    Returns the stored price table. Every run writes a folder of its own, so rows that the input no longer holds never
+    come back.
     """
     prices = _prices(spark, data_dir)
-    path = table_path(spark, "hourly_prices", data_dir, "prices")
+    run = run_path(spark, "hourly_prices", data_dir)
+    path = run + "/prices"
     matrix = ops.pivot_years(ops.yearly_price_matrix(prices))
     write_concurrently(
         lambda: write_partitioned(ops.order_results(prices, ("scenario", "year")), path, ["scenario", "year"]),
-        lambda: write_table(matrix, run_path(spark, "hourly_prices", data_dir) + "/yearly_price_matrix"))
+        lambda: write_table(matrix, run + "/yearly_price_matrix"))
     return read_back(spark, path, prices.schema).select(*ops.PRICE_COLUMNS)
 
 
@@ -207,16 +210,14 @@ def resume_hourly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     finished = _finished(spark, ledger_path)
     if not finished:
         return spark.createDataFrame([], _price_schema(spark, data_dir))
-    stored = read_back(spark, prices_path, _price_schema(spark, data_dir)).where(F.col("scenario").isin(finished))
+    stored = read_back(spark, prices_path, _price_schema(spark, data_dir)).where(
+        F.col("scenario").isin(finished) & F.col("scenario").isin(scenarios))
     return stored.select(*ops.PRICE_COLUMNS)
 
 
 def _finished(spark: SparkSession, ledger_path: str) -> list[str]:
-    try:
-        rows = spark.read.parquet(ledger_path).distinct().collect()
-    except Exception:  # no ledger yet
-        return []
-    return [r[0] for r in rows]
+    ledger = read_back(spark, ledger_path, T.StructType([T.StructField("scenario", T.StringType())]))
+    return [r[0] for r in ledger.distinct().collect()]
 
 
 def _price_schema(spark: SparkSession, data_dir: str):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ventasol.operators import prices as price_ops
 from ventasol.operators import profit as ops
 from ventasol.operators.versions import shape_pairs
-from ventasol.session import run_path, table_path
+from ventasol.session import run_path
 from ventasol.sinks.writers import read_back, write_concurrently, write_partitioned, write_table
 from ventasol.sources.tables import Tables
 
@@ -152,13 +152,13 @@ def missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def plant_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit job: write annual profit per kW partitioned by scenario, plus the missing-price report.
 
-    Returns the stored profit table.
+    Returns the stored profit table. Every run writes a folder of its own, so it holds the current input's rows only.
     """
     t = Tables(spark, data_dir)
     margins = _margins(t)
     profits = ops.label_profits(ops.annual_profit_per_kw(margins), t.plants, t.regions)
-    path = table_path(spark, "plant_profitability", data_dir, "profits")
-    report = run_path(spark, "plant_profitability", data_dir) + "/missing_prices"
+    run = run_path(spark, "plant_profitability", data_dir)
+    path, report = run + "/profits", run + "/missing_prices"
     write_concurrently(lambda: write_partitioned(profits, path, ["scenario"]),
                        lambda: write_table(ops.missing_prices(margins), report))
     return read_back(spark, path, profits.schema).select(*ops.PROFIT_COLUMNS)
@@ -218,19 +218,19 @@ DEFAULT_SCENARIO = "WS2"
 def evaluate_weather_year(spark: SparkSession, data_dir: str, scenario: str = DEFAULT_SCENARIO) -> DataFrame:
     """One weather scenario end to end: its price table, then its profit table, as a rerunnable run.
 
-    Both tables are partitioned by scenario and a rerun replaces the scenario's partitions, so running
-    twice stores the same rows once. Only the scenario's rows are read (the filter reaches the scan).
+    Every run writes both tables to a folder of its own and returns that run's rows: a rerun takes the place of earlier
+    ones, and a scenario without rows gives none. Only the scenario's rows are read (the filter reaches the scan).
     """
     t = Tables(spark, data_dir)
     prices = price_ops.hourly_prices(t.region_results.where(F.col("scenario") == scenario), t.low_cut, t.regions)
-    price_path = table_path(spark, "evaluate_weather_year", data_dir, "prices")
+    run = run_path(spark, "evaluate_weather_year", data_dir)
+    price_path, profit_path = run + "/prices", run + "/profits"
     write_partitioned(prices, price_path, ["scenario"])
     stored_prices = read_back(spark, price_path, prices.schema).where(F.col("scenario") == scenario)
     price_keys = stored_prices.select("scenario", "region_id", "year", "hour", "final_price")
     plants = t.plant_results.where(F.col("scenario") == scenario)
     margins = ops.hourly_margins(plants, t.plants, price_keys)
     profits = ops.label_profits(ops.annual_profit_per_kw(margins), t.plants, t.regions)
-    profit_path = table_path(spark, "evaluate_weather_year", data_dir, "profits")
     write_partitioned(profits, profit_path, ["scenario"])
     return (read_back(spark, profit_path, profits.schema).where(F.col("scenario") == scenario)
             .select(*ops.PROFIT_COLUMNS))

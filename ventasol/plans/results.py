@@ -123,7 +123,7 @@ def ingest_results(spark: SparkSession, data_dir: str, kind: str, results: DataF
 
     Rows whose member file name or year disagree go to a quarantine table. Reloading a scenario
     replaces its partitions, so repeated loads store the same rows once. A row count per member is
-    written as the load log. Returns the stored rows of the scenarios loaded.
+    written as the load log. Returns the stored rows of the scenario-years loaded.
     """
     table = _KIND_TABLE[kind]
     rows = results if results is not None else getattr(Tables(spark, data_dir), table)
@@ -137,9 +137,9 @@ def ingest_results(spark: SparkSession, data_dir: str, kind: str, results: DataF
                        lambda: write_table(loaded, run + "/load_log"))
     for r in spark.read.parquet(run + "/load_log").orderBy("scenario", "member").toLocalIterator():
         log.info("%s: %d rows loaded from %s", r["scenario"], r["n_rows"], r["member"])
-    scenarios = accepted.select("scenario").distinct()
+    loaded_years = accepted.select("scenario", "year").distinct()
     stored = read_back(spark, path, SCHEMAS[table])
-    return stored.join(scenarios, "scenario", "left_semi").select(*SCHEMAS[table].fieldNames())
+    return stored.join(loaded_years, ["scenario", "year"], "left_semi").select(*SCHEMAS[table].fieldNames())
 
 
 def ingest_region_results(spark: SparkSession, data_dir: str) -> DataFrame:

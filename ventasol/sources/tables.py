@@ -148,6 +148,10 @@ class Tables:
         self.spark = spark
         self.data_dir = data_dir
 
+    def as_stored(self, name: str) -> DataFrame:
+        """A table with the columns and header names that its file really has, for checks of either."""
+        return self.spark.read.parquet(table_location(self.data_dir, name))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return read_table(self.spark, self.data_dir, name)

@@ -8,6 +8,7 @@ so a restarted monitor neither skips nor double-counts a file.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,8 +63,10 @@ def latest_result(spark: SparkSession, sink: str, schema) -> DataFrame:
     """The aggregates written by the latest committed micro-batch (empty before the first one)."""
     try:
         last = spark.read.parquet(f"{sink}/_committed").agg(F.max("batch_id")).first()[0]
-    except Exception:  # nothing committed yet
-        last = None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None  # nothing committed yet
     if last is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{sink}/batch={last:012d}")
@@ -159,5 +162,7 @@ def stream_rerun_monitor(spark: SparkSession, landing: str, sink: str, checkpoin
         query.awaitTermination()
     try:
         return spark.read.schema(REDELIVERY_SCHEMA).parquet(f"{sink}/batch=*")
-    except Exception:  # nothing arrived yet
+    except AnalysisException as error:  # nothing arrived yet
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], REDELIVERY_SCHEMA)
