@@ -339,8 +339,6 @@ def cf_cell_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_unavailability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complement stage: unavailability series per zone, technology and scenario, written per series."""
     zones = _stages(Tables(spark, data_dir)).zones
-    # Two raw technologies can share a profile name; the lower unavailability of each hour then stands for both.
-    zones = zones.groupBy("profile", "scenario", "hour").agg(F.min("unavailability").alias("unavailability"))
     # one series set per zone and raw technology; each is bounded by hours x scenarios
     write_table(zones.repartition("zone", "technology"),
                 run_path(spark, "zone_unavailability", data_dir) + "/series", partition_by=["zone", "technology"])
