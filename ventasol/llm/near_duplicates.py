@@ -15,6 +15,7 @@ Documents with equal sets count as one set from the start. Texts without words h
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -89,12 +90,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) ->
     return stored(sides.mapInArrow(lambda batches: _similar(batches, shingle, percent), "a long, b long"), "similar")
 
 
-def _untested(buckets: DataFrame, roots: DataFrame | None = None) -> DataFrame:
+def _untested(buckets: DataFrame, roots: DataFrame | None = None, turn: int = 0) -> DataFrame:
     """Pairs (a, b) to compare: in each bucket, members of every group with members of the bucket's largest group.
 
     At first every member is a group of its own. Given ``roots``, each bucket draws DRAWS members of each group at
-    random, so groups that touch only at their edges meet as well. The pairs grow with the buckets' groups, never with
-    the square of a bucket.
+    random, others in each ``turn``, so groups that touch only at their edges meet as well. The pairs grow with the
+    buckets' groups, never with the square of a bucket.
     """
     grouped, draws = buckets.withColumn("root", F.col("content")), 1
     if roots is not None:
@@ -102,7 +103,7 @@ def _untested(buckets: DataFrame, roots: DataFrame | None = None) -> DataFrame:
                           .withColumn("root", F.coalesce("root", "content"))), DRAWS
     drawn = grouped.groupBy("band", "root").agg(
         F.count("*").alias("n"),
-        F.array(*(F.min(F.struct(F.xxhash64("content", "band", F.lit(k)), "content")) for k in range(draws))).alias("drawn"))
+        F.array(*(F.min(F.struct(F.xxhash64("content", "band", F.lit(turn * DRAWS + k)), "content")) for k in range(draws))).alias("drawn"))
     centre = (drawn.groupBy("band").agg(F.max(F.struct("n", F.xxhash64("root").alias("order"), "root", "drawn")).alias("top"),
                                         F.count("*").alias("groups"))
               .where("groups > 1").select("band", "top.root", F.col("top.drawn").alias("centre")))
@@ -130,8 +131,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     texts = stored(docs.join(chosen, "doc_id").select("content", "text"), "texts")
     links = _verified(_untested(buckets), texts, shingle, percent)
     roots = stored(components(links), "roots")
-    more = _verified(_untested(buckets, roots), texts, shingle, percent)
-    roots = stored(components(roots.toDF("a", "b").union(more)), "roots")
+    # The only pair of a bucket of two is known by now. Larger buckets go on until new draws link no more groups.
+    large = buckets.groupBy("band").count().where("count > 2").select("band")
+    large = stored(buckets.join(large, "band"), "large")
+    for turn in count(1):
+        more = _verified(_untested(large, roots, turn), texts, shingle, percent)
+        if more.isEmpty():
+            break
+        roots = stored(components(roots.toDF("a", "b").union(more)), "roots")
 
     named = first.select("content", F.col("doc_id").alias("component_id"))
     grouped = first.join(roots.withColumnRenamed("node", "content"), "content")
