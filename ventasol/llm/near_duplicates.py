@@ -29,7 +29,7 @@ from ventasol.llm.text import Words, chunks, mix, row_sums
 # 42 bands of 6 registers miss a pair of 80 % similarity once in 300,000 times. The register count is a prime.
 REGISTERS, BANDS, ROWS = 257, 42, 6
 # Members of each group that a bucket compares once the first links are known.
-DRAWS = 3
+DRAWS = 8
 
 _EMPTY = np.uint64((1 << 64) - 1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
