@@ -57,25 +57,45 @@ def by_id(df, key="doc_id"):
     return out
 
 
-def test_near_duplicates_equal_brute_force(docs, texts, nothing):
-    found = by_id(near_duplicates(docs, shingle=2, percent=80))
+def near_groups(texts):
+    """Per text its number of two-word shingles and the smallest id of its group, by comparing all pairs."""
     sets = {}
     for i, text in texts.items():
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))
         sets[i] = set(zip(words, words[1:])) or {tuple(words)} - {()}
     root = {i: i for i in sets}
+    links = [(i, j) for i in sets for j in sets if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
     for _ in sets:
-        for i in sets:
-            for j in sets:
-                if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) and sets[i]:
-                    root[i] = root[j] = min(root[i], root[j])
-        if all(root[root[i]] == root[i] for i in root):
+        for i, j in links:
+            root[i] = root[j] = min(root[i], root[j])
+        if all(root[i] == root[j] for i, j in links):
             break
+    return {i: (len(s), root[i]) for i, s in sets.items()}
+
+
+def test_near_duplicates_equal_brute_force(docs, texts, nothing):
+    found = by_id(near_duplicates(docs, shingle=2, percent=80))
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in found.items()} == {
-        i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
+        i: (size, root, root == i) for i, (size, root) in near_groups(texts).items()}
     assert near_duplicates(nothing).count() == 0
 
 
+def test_separate_links_within_families_of_templated_texts(spark):
+    pick = random.Random(3)
+    texts = {}
+    for family in range(4):
+        # Two texts that are 82 % alike by the template alone, among many that are up to 74 % like them and each other.
+        for changes in [10] * 250 + [5] * 2:
+            words = [f"word{family}x{k}" for k in range(200)]
+            for k in pick.sample(range(0, 200, 2), changes):
+                words[k] = f"own{len(texts)}x{k}"
+            texts[len(texts)] = " ".join(words)
+    expected = near_groups(texts)
+    assert len({root for _, root in expected.values()}) < len(texts)
+    found = by_id(near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), shingle=2, percent=80))
+    assert {i: r.component_id for i, r in found.items()} == {i: root for i, (_, root) in expected.items()}
+
+
 def test_repeated_passages_equal_brute_force(docs, texts, nothing):
     first = {}
     words = {i: WORD.findall(t) for i, t in texts.items()}

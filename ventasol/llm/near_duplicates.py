@@ -9,13 +9,16 @@ and a document stops as soon as its registers are full: after about one round fo
 would hash each shingle once per register. Permutations are affine maps modulo a prime number of registers, under
 which any two registers hold every pair of places equally often.
 
+Documents that share a band stand in one bucket. Each bucket first compares its documents with one of them, which
+joins most copies. Documents of different groups that still share a bucket then meet through their rarest shingles: two
+sets that are alike enough have one of these in common, whatever else is in the bucket, so no link within a bucket is lost.
+
 Documents with equal sets count as one set from the start. Texts without words have an empty set and no links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +31,10 @@ from ventasol.llm.text import Words, chunks, mix, row_sums
 
 # 42 bands of 6 registers miss a pair of 80 % similarity once in 300,000 times. The register count is a prime.
 REGISTERS, BANDS, ROWS = 257, 42, 6
-# Members of each group that a bucket compares once the first links are known.
-DRAWS = 8
+# Places of the table that tells rare shingles from frequent ones. Shingles that share a place only cost time.
+PLACES = 1 << 20
+# Smallest set size of each size class; a class spans about 5 %.
+SIZES = np.unique((1.05 ** np.arange(600)).astype(np.int64))
 
 _EMPTY = np.uint64((1 << 64) - 1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -90,27 +95,85 @@ def _verified(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) ->
     return stored(sides.mapInArrow(lambda batches: _similar(batches, shingle, percent), "a long, b long"), "similar")
 
 
-def _untested(buckets: DataFrame, roots: DataFrame | None = None, turn: int = 0) -> DataFrame:
-    """Pairs (a, b) to compare: in each bucket, members of every group with members of the bucket's largest group.
+def _with_centres(buckets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each bucket's members with one of them; they grow with the buckets, not with their square."""
+    order = F.struct(F.xxhash64("content").alias("order"), "content")
+    centre = buckets.groupBy("band").agg(F.max(order).alias("top")).select("band", F.col("top.content").alias("y"))
+    pairs = buckets.join(centre, "band").where("content != y")
+    return pairs.select(F.greatest("content", "y").alias("a"), F.least("content", "y").alias("b")).distinct()
+
+
+def _frequencies(texts: DataFrame, shingle: int) -> np.ndarray:
+    """How many texts hold the shingles of each of the PLACES."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(PLACES, np.int64)
+        for part in chunks(batches):
+            keys = Words(part.column("text"), fold=True).shingles(shingle)[1]
+            total += np.bincount((keys % np.uint64(PLACES)).astype(np.int64), minlength=PLACES)
+        place = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total[place])], ["place", "n"])
+
+    found = texts.mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(PLACES, np.int64)
+    out[found.column("place").to_numpy()] = found.column("n").to_numpy()
+    return out
+
 
-    At first every member is a group of its own. Given ``roots``, each bucket draws DRAWS members of each group at
-    random, others in each ``turn``, so groups that touch only at their edges meet as well. The pairs grow with the
-    buckets' groups, never with the square of a bucket.
+def _shared(size: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
+    """The fewest shingles that sets of these sizes have in common when they are alike enough."""
+    return -(-percent * (size + other) // (100 + percent))
+
+
+def rare_shingles(rows: np.ndarray, keys: np.ndarray, n_rows: int, frequency: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+    """(row, key, rank, larger): the rarest shingles of each set, under keys where sets that are alike enough meet.
+
+    With all shingles in one order, the first that two sets share comes early in both, or too few can follow. How early
+    depends on both sizes, so a key names a shingle and the size class of the smaller set. Each set appears as the smaller
+    one in its own class, and as the ``larger`` one in every class of sizes that are near enough.
     """
-    grouped, draws = buckets.withColumn("root", F.col("content")), 1
-    if roots is not None:
-        grouped, draws = (buckets.join(roots.withColumnRenamed("node", "content"), "content", "left")
-                          .withColumn("root", F.coalesce("root", "content"))), DRAWS
-    drawn = grouped.groupBy("band", "root").agg(
-        F.count("*").alias("n"),
-        F.array(*(F.min(F.struct(F.xxhash64("content", "band", F.lit(turn * DRAWS + k)), "content")) for k in range(draws))).alias("drawn"))
-    centre = (drawn.groupBy("band").agg(F.max(F.struct("n", F.xxhash64("root").alias("order"), "root", "drawn")).alias("top"),
-                                        F.count("*").alias("groups"))
-              .where("groups > 1").select("band", "top.root", F.col("top.drawn").alias("centre")))
-    pairs = (drawn.join(centre.withColumnRenamed("root", "main"), "band").where("root != main")
-             .select(F.explode(F.arrays_zip("drawn", "centre")).alias("p"))
-             .select(F.col("p.drawn.content").alias("x"), F.col("p.centre.content").alias("y")))
-    return pairs.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
+    order = np.lexsort((keys, frequency[(keys % np.uint64(PLACES)).astype(np.int64)], rows))
+    keys, size = keys[order], np.bincount(rows, minlength=n_rows)
+    rank = np.arange(len(rows)) - (np.cumsum(size) - size)[rows]
+    own, least = np.searchsorted(SIZES, size, "right") - 1, -(-percent * size // 100)
+    parts = [(own, size, False)]
+    lowest = np.searchsorted(SIZES, least, "right") - 1
+    for back in range(int((own - lowest).max(initial=-1)) + 1):
+        kind = own - back
+        parts.append((np.where(kind >= lowest, kind, -1), np.maximum(SIZES[kind], least), True))
+    out = []
+    for kind, other, larger in parts:
+        taken = np.flatnonzero((rank <= (size - _shared(size, other, percent))[rows]) & (kind[rows] >= 0))
+        key = mix(keys[taken] * _STEP + kind[rows[taken]].astype(np.uint64))
+        out.append((rows[taken], key, rank[taken], np.full(len(taken), larger)))
+    return tuple(np.concatenate(x) for x in zip(*out))
+
+
+def _between_groups(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Pairs (a, b) from different groups (``root``) that may be alike enough; none that is gets left out."""
+    frequency = _frequencies(texts, shingle)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in chunks(batches):
+            rows, keys = Words(part.column("text"), fold=True).shingles(shingle)
+            size = np.bincount(rows, minlength=part.num_rows)
+            row, key, rank, larger = rare_shingles(rows, keys, part.num_rows, frequency, percent)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key.view(np.int64)), part.column("content").take(pa.array(row)), part.column("root").take(pa.array(row)),
+                 pa.array(size[row]), pa.array(size[row] - rank), pa.array(larger)],
+                ["key", "content", "root", "size", "left", "larger"])
+
+    rare = stored(texts.mapInArrow(run, "key long, content long, root long, size long, left long, larger boolean"), "rare")
+    # One side of each pair is outside the key's largest group, so a large group never meets itself.
+    largest = (rare.groupBy("key", "root").count().groupBy("key")
+               .agg(F.max(F.struct("count", "root")).alias("top"), F.count("*").alias("groups"))
+               .where("groups > 1").select("key", F.col("top.root").alias("main")))
+    met = stored(rare.join(largest, "key"), "met")
+    x, y = met.where("root != main").drop("main").alias("x"), met.drop("main").alias("y")
+    small, large = (F.when(F.col("x.larger"), F.col(f"{p}.size")).otherwise(F.col(f"{q}.size")) for p, q in ("yx", "xy"))
+    enough = (100 + percent) * F.least("x.left", "y.left") >= percent * (F.col("x.size") + F.col("y.size"))
+    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root"))
+                   & (F.col("x.larger") != F.col("y.larger")) & (small <= large) & enough)
+    return pairs.select(F.greatest("x.content", "y.content").alias("a"), F.least("x.content", "y.content").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -129,16 +192,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     first = filled.groupBy("content").agg(F.min("doc_id").alias("doc_id"))
     chosen = first.join(buckets.select("content").distinct(), "content", "left_semi")
     texts = stored(docs.join(chosen, "doc_id").select("content", "text"), "texts")
-    links = _verified(_untested(buckets), texts, shingle, percent)
-    roots = stored(components(links), "roots")
-    # The only pair of a bucket of two is known by now. Larger buckets go on until new draws link no more groups.
-    large = buckets.groupBy("band").count().where("count > 2").select("band")
-    large = stored(buckets.join(large, "band"), "large")
-    for turn in count(1):
-        more = _verified(_untested(large, roots, turn), texts, shingle, percent)
-        if more.isEmpty():
-            break
-        roots = stored(components(roots.toDF("a", "b").union(more)), "roots")
+    roots = stored(components(_verified(_with_centres(buckets), texts, shingle, percent)), "roots")
+    grouped = (buckets.join(roots.withColumnRenamed("node", "content"), "content", "left")
+               .select("band", "content", F.coalesce("root", "content").alias("root")))
+    # The only pair of a bucket of two is known by now.
+    mixed = (grouped.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("n > 2 and low != high").select("band"))
+    apart = grouped.join(mixed, "band").select("content", "root").distinct()
+    apart = stored(texts.join(apart, "content").select("content", "root", "text"), "apart")
+    more = _verified(_between_groups(apart, shingle, percent), texts, shingle, percent)
+    roots = stored(components(roots.toDF("a", "b").union(more)), "roots")
 
     named = first.select("content", F.col("doc_id").alias("component_id"))
     grouped = first.join(roots.withColumnRenamed("node", "content"), "content")
