@@ -1,6 +1,7 @@
 """Jobs that apply the corpus operators to whole tables and return one row per document, page or piece.
 
-Each takes a session and the folder with the tables ``documents`` (doc_id, text) and ``pages`` (page_id, url, html).
+Each takes a session and the folder with the tables ``documents`` (doc_id, text), ``pages`` (page_id, url, html), ``labels``
+(doc_id, toxic), ``benchmark`` (text) and ``embeddings`` (vec_id, embedding).
 Jobs that need a tokenizer read ``byte_bpe_50k.json`` from the folder that TOKENIZER_DIR names.
 """
 
@@ -11,8 +12,9 @@ import os
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ventasol.llm import archives, bpe, fingerprints, maxent, packing, pages, quality, repeats, urls
+from ventasol.llm import archives, bpe, clustering, fingerprints, maxent, packing, pages, quality, repeats, resampling, toxicity, urls
 from ventasol.llm.near_duplicates import near_duplicates
 
 URL_RULES = {"net/": urls.BLOCK, "example.net/en/": urls.ALLOW, "example.com/de/": urls.BLOCK, "org/fr/": urls.ALLOW}
@@ -86,3 +88,25 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that stand in passages of 13 words or more which an earlier document holds too."""
     return repeats.removal_report(_documents(spark, data_dir), length=13)
+
+
+def _fold(n: int) -> F.Column:
+    """Fold of a document among ``n``: CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is toxic, learned from the labels of four documents in five."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(_fold(5) != 0)
+    scores = toxicity.score(_documents(spark, data_dir), labels)
+    return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twentieth of all longer documents that is most like the benchmark texts, drawn at random by weight."""
+    return resampling.resample(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding and how far it lies from the cluster's centroid."""
+    return clustering.cluster(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
