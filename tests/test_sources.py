@@ -5,8 +5,12 @@ import os
 import zipfile
 
 from ventasol.operators.profiles import model_input_rows
+from ventasol.plans.preparation import profiles_from_files
+from ventasol.plans.profit import profits_from_archives
+from ventasol.session import dataset_tag
 from ventasol.sinks.writers import write_model_input
 from ventasol.sources import files
+from ventasol.sources.tables import SCHEMAS
 
 PREAMBLE = [f"preamble line {i}" for i in range(1, 11)]
 
@@ -24,6 +28,39 @@ def test_capacity_factor_csv(spark, tmp_path):
                    (name, 2, "01.01.", 2, " WS1 ", "1.2"), (name, 2, "01.01.", 2, "WS2", "0.5")]
 
 
+def test_lines_keep_their_numbers_across_file_splits(spark, tmp_path):
+    for name, n in (("long name+1.txt", 9000), ("b.txt", 3), ("c.txt", 4000)):
+        (tmp_path / name).write_text("".join(f"{name} {i}\n\n" for i in range(1, n + 1)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        got = files.numbered_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(got) == 13_003
+    assert all(r.line == f"{r.file_name} {r.line_no}" for r in got)
+
+
+def test_profiles_from_files_of_both_editions(spark, tmp_path):
+    folder, tables = tmp_path / "cf", tmp_path / "tables"
+    folder.mkdir()
+    text = "\n".join(PREAMBLE + ["Date,Hour,WS1,1982.0", "01.01.,1,0.25,x", "01.01.,2,1.2,"])
+    for name in ("QA00_CapacityFactors_LFSolarPV_2033.CSV", "PECD_LFSolarPV_2033_QA00_edition 2023.2.csv",
+                 "QB00_CapacityFactors_LFSolarPV_2033.csv", "PECD_LFSolarPV_2035_QA00_edition 2023.csv", "QA00 copy.csv"):
+        (folder / name).write_text(text)
+    (folder / "PECD_LFSolarPV_2033_QC00_edition 2023.csv").write_text("cut off")
+    links = [("A", "LFSolarPV", 1, None, None, ["QA00", "QC00"], None)]
+    spark.createDataFrame(links, SCHEMAS["zone_links"]).write.parquet(str(tables / "zone_links.parquet"))
+    got = sorted(tuple(r) for r in profiles_from_files(spark, str(folder), str(tables)).collect())
+    want = [("QA00", "LFSolarPV", "1982", 1, None), ("QA00", "LFSolarPV", "1982", 2, None),
+            ("QA00", "LFSolarPV", "WS1", 1, 0.75), ("QA00", "LFSolarPV", "WS1", 2, -0.2)]
+    assert got == [(edition, *w) for edition in (2023, 2024) for w in want]
+    report = lambda name: sorted(tuple(r) for r in spark.read.parquet(
+        f"{spark.conf.get('ventasol.workspace')}/runs/{dataset_tag(str(tables))}/profiles_from_files/*/{name}").collect())
+    assert report("missing_source_zones") == [(2024, "QC00", "LFSolarPV")]
+    assert report("unread_files") == [("PECD_LFSolarPV_2033_QC00_edition 2023.csv", "no data lines"), ("QA00 copy.csv", "unknown name")]
+
+
 def region_record(region, hour, price, year=2033, n_fields=54):
     fields = ["1003", str(region), "1", str(year), str(hour), str(price), "0", "2.5"] + ["0"] * (n_fields - 8)
     fields[53 if n_fields > 53 else -1] = "1.5"
@@ -71,6 +108,33 @@ def test_result_archives_and_loose_files(spark, tmp_path):
         ("WS1", 4, 2031, 9, 3.25)]
 
 
+def test_short_region_records(spark, tmp_path):
+    body = "\n".join(PREAMBLE + ["1003;4;1;2031;9;.5;5.;-.25", "1003;4;1;2031;10;x;;1"])
+    (tmp_path / "SQLLoader_RegResults_2031_0_12.dat").write_text(body)
+    (tmp_path / "SQLLoader_RegResults_2031_1_1.dat").write_text(body)
+    got = files.read_result_files(spark, str(tmp_path), "region").orderBy("hour").collect()
+    assert [(r["region_id"], r["year"], r["hour"], r["price"], r["markup"], r["start_cost"]) for r in got] == [
+        (4, 2031, 9, 0.5, 5.0, -0.25), (4, 2031, 10, None, None, 1.0)]
+
+
+def test_profits_from_archives_go_on_without_absent_ones(spark, tmp_path):
+    folder, tables = tmp_path / "archives" / "WS7", tmp_path / "tables"
+    folder.mkdir(parents=True)
+    with zipfile.ZipFile(folder / "model_a_WS7.zip", "w") as z:
+        # Capacity 2 MW and cost -5: margins (80 - 5) * 100 and (40 - 5) * 50; the third hour has no price.
+        plants = [f"1003;11;1;2031;{h};0;0;0;0;0;-5;0;2;{d}" for h, d in ((1, 100), (2, 50), (3, 70))]
+        z.writestr("x/SQLLoader_KWResults_2031_0_1.dat", "\n".join(PREAMBLE + plants))
+        z.writestr("x/SQLLoader_RegResults_2031_0_1.dat", "\n".join(PREAMBLE + [region_record(1, 1, 76, 2031), region_record(1, 2, 36, 2031)]))
+    (folder / "model_b_WS7.zip").write_bytes(b"not an archive")
+    rows = {"plants": [(11, "pv_2033_qa", 1, True)], "regions": [(1, "A")], "low_cut": [(1, 0, 2031, h, 1.0) for h in (1, 2, 3)]}
+    for name, values in rows.items():
+        spark.createDataFrame(values, SCHEMAS[name]).write.parquet(str(tables / f"{name}.parquet"))
+    got = profits_from_archives(spark, str(tmp_path / "archives"), str(tables), ["WS7", "WS8"])
+    assert [tuple(r) for r in got.collect()] == [("WS7", 2031, 11, 1, 4.6)]
+    report = spark.read.parquet(f"{spark.conf.get('ventasol.workspace')}/runs/{dataset_tag(str(tables))}/profits_from_archives/*/archive_problems")
+    assert {(r.scenario, r.part) for r in report.collect()} == {("WS7", "b"), ("WS8", "a"), ("WS8", "b")}
+
+
 def test_model_input_round_trip(spark, tmp_path):
     series = spark.createDataFrame([("WS1", 7, 1, 0.00005), ("WS1", 7, 2, None), ("WS2", 3, 1, 0.123456)],
                                    "scenario string, kwid long, hour int, unavailability double")

@@ -21,6 +21,7 @@ DEFAULT_TARGET_YEAR = 2033
 FILE_TECHS = ["CSP_noStorage_0h_dispatched", "CSP_noStorage", "LFSolarPV", "Solar PV farm", "Wind_Onshore",
               "Wind_Offshore"]
 FILE_STEM_PATTERN = r"^([A-Z0-9]+)_CapacityFactors_(" + "|".join(FILE_TECHS) + r")_([0-9]{4})$"
+EDITION_2023_PATTERN = r"^PECD_(LFSolarPV|Wind_Onshore|Wind_Offshore|CSP_noStorage)_([0-9]{4})_([A-Z0-9]+)_edition [\w.\- ]+$"
 CSV_SUFFIX_PATTERN = r"(?i)\.csv$"
 
 # Lookup-curve names of the wind technologies.
@@ -43,6 +44,32 @@ def parse_file_name(name: F.Column) -> F.Column:
     return F.when(stem.rlike(FILE_STEM_PATTERN), parts)
 
 
+def parse_source_name(name: F.Column) -> F.Column:
+    """Edition, zone, raw technology and target year of a capacity-factor file of either dataset edition.
+
+    Files of 2024 are named as ``parse_file_name`` reads them, those of 2023 ``PECD_<tech>_<year>_<zone>_edition <text>``.
+    """
+    stem = F.when(name.rlike(CSV_SUFFIX_PATTERN), F.substring(name, F.lit(1), F.length(name) - 4))
+    part = lambda n: F.regexp_extract(stem, EDITION_2023_PATTERN, n)
+    older = F.struct(F.lit(2023).alias("edition"), part(3).alias("zone"), part(1).alias("technology"),
+                     part(2).cast("int").alias("target_year"))
+    p = parse_file_name(name)
+    newer = F.struct(F.lit(2024).alias("edition"), p["zone"].alias("zone"), p["tech_raw"].alias("technology"),
+                     p["target_year"].alias("target_year"))
+    return F.when(p.isNotNull(), newer).when(stem.rlike(EDITION_2023_PATTERN), older)
+
+
+def edition_unavailability(cells: DataFrame, files: DataFrame) -> DataFrame:
+    """Hourly unavailability ``round4(1 - capacity factor)`` of the cells of ``files``, per edition.
+
+    ``files`` (file_name, edition, zone, technology) is a counted list. Text that is not a decimal number gives NULL.
+    """
+    u = round_half_even(F.lit(1.0) - decimal_number("value"), 4)
+    return (cells.join(few_rows(files), "file_name")
+            .select("edition", "zone", "technology", scenario_label("scenario").alias("scenario"),
+                    F.col("row_no").alias("hour"), u.alias("unavailability")))
+
+
 def file_manifest(file_names: DataFrame) -> DataFrame:
     """One row per distinct recognised file name with its zone, technology and target year."""
     names = file_names.select("file_name").distinct()

@@ -70,6 +70,47 @@ def annual_profit_per_kw(margins: DataFrame) -> DataFrame:
                       F.when(F.col("cap") > 0, round_half_even(profit, 1)).alias("profit_per_kw"))
 
 
+def reduced_profits(plant_results: DataFrame, plants: DataFrame, prices: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """``annual_profit_per_kw`` of ``hourly_margins`` without building the joined rows; also ``n_rows``, the plant rows.
+
+    Every price row of an hour meets every plant row of that hour, so files delivered twice multiply in a join. Sums over
+    these pairs follow from sums of either side alone::
+
+        sum((price + cost) * dispatch) = sum(price) * sum(dispatch) + n_prices * sum(cost * dispatch)
+
+    Both sides are therefore reduced to one row per key before they meet, and copies never reach the join. ``by`` names
+    further key columns of both inputs.
+    """
+    hour = [*by, "scenario", "region_id", "year", "hour"]
+    price_hours = prices.groupBy(*hour).agg(F.count(F.lit(1)).alias("n_matches"), F.count("final_price").alias("n_prices"),
+                                            F.sum("final_price").alias("price_sum"))
+    rows = attach_region(plant_results.select(*by, "scenario", "plant_id", "year", "hour", "capacity", "dispatch", "var_cost"), plants)
+    known = F.col("dispatch").isNotNull() & F.col("var_cost").isNotNull()
+    plant_hours = rows.groupBy(*hour, "plant_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("capacity").alias("n_capacity"), F.sum("capacity").alias("capacity"),
+        F.sum(F.when(known, F.col("dispatch"))).alias("energy"),
+        F.sum(F.when(known, F.col("var_cost") * F.col("dispatch"))).alias("cost"))
+    # A plant row without a price keeps one row in the join.
+    matches = F.coalesce("n_matches", F.lit(1))
+    margin = F.when(F.col("n_prices") > 0, F.col("price_sum") * F.col("energy") + F.col("n_prices") * F.col("cost"))
+    agg = (plant_hours.join(price_hours, hour, "left").groupBy(*by, "scenario", "year", "plant_id")
+           .agg((F.sum(F.col("capacity") * matches) / F.sum(F.col("n_capacity") * matches)).alias("cap"),
+                F.sum(margin).alias("margin_sum"), F.sum("n_rows").alias("n_rows")))
+    profit = F.coalesce("margin_sum", F.lit(0.0)) / (F.col("cap") * 1000.0)
+    return agg.select(*by, "scenario", "year", "plant_id",
+                      F.when(F.col("cap") > 0, round_half_even(profit, 1)).alias("profit_per_kw"), "n_rows")
+
+
+def delivery_effect(profits: DataFrame) -> DataFrame:
+    """Profits from all files beside those from the latest deliveries, from ``reduced_profits`` by ``latest``."""
+    pick = lambda latest, col: F.max(F.when(F.col("latest") == latest, F.col(col)))
+    both = profits.groupBy("scenario", "year", "plant_id").agg(
+        pick(False, "profit_per_kw").alias("profit_all"), pick(True, "profit_per_kw").alias("profit_latest"),
+        (pick(False, "n_rows") - pick(True, "n_rows")).alias("n_superseded"))
+    return both.select("scenario", "year", "plant_id", "profit_all", "profit_latest",
+                       round_half_even(F.col("profit_latest") - F.col("profit_all"), 1).alias("change"), "n_superseded")
+
+
 def plant_name_parts(plants: DataFrame) -> DataFrame:
     """Normalised name, technology, shape and technology group of every plant."""
     name = normalized_name("plant_name")

@@ -11,6 +11,7 @@ from ventasol.operators import profiles as ops
 from ventasol.session import cut_lineage, run_path
 from ventasol.sinks.writers import (natural_key, write_concurrently, write_csv, write_model_input, write_table,
                                     write_wide_matrix)
+from ventasol.sources.files import read_capacity_factor_files, source_file_name
 from ventasol.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -462,3 +463,30 @@ def prepare_model_input(spark: SparkSession, data_dir: str, scenarios=None,
         lambda: write_csv(summary, out + "/stage_summary", single_file=True))
     log.info("model input written to %s", out)
     return rows
+
+
+def profiles_from_files(spark: SparkSession, files: str, data_dir: str, target_year: int = TARGET_YEAR) -> DataFrame:
+    """Unavailability series from the capacity-factor CSV files under ``files``, of both dataset editions.
+
+    Keeps the files of the target year whose zone and technology the region mapping needs; returns one row per edition,
+    zone, technology, scenario and hour. Reports of the run: needed zones without a file, per edition, and files that
+    gave no series because their name isn't known or they hold no data lines.
+    """
+    pairs = ops.needed_pairs(Tables(spark, data_dir).zone_links)
+    cells = read_capacity_factor_files(spark, files)
+    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(files)
+              .select(source_file_name()).distinct())
+    named = cut_lineage(listed.select("file_name", ops.parse_source_name(F.col("file_name")).alias("p"))
+                        .select("file_name", "p.*"))
+    wanted = named.where(F.col("target_year") == target_year).join(F.broadcast(pairs), ["zone", "technology"], "left_semi")
+    series = cut_lineage(ops.edition_unavailability(cells, wanted.drop("target_year")))
+
+    absent = (pairs.withColumn("edition", F.explode(F.array(F.lit(2023), F.lit(2024))))
+              .join(wanted.select("edition", "zone", "technology"), ["edition", "zone", "technology"], "left_anti"))
+    without_lines = named.join(cells.select("file_name").distinct(), "file_name", "left_anti").where("edition is not null")
+    unread = (named.where("edition is null").select("file_name", F.lit("unknown name").alias("problem"))
+              .union(without_lines.select("file_name", F.lit("no data lines"))))
+    run = run_path(spark, "profiles_from_files", data_dir)
+    write_concurrently(lambda: write_table(absent, run + "/missing_source_zones"),
+                       lambda: write_table(unread, run + "/unread_files"))
+    return series

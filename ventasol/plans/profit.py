@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ventasol.operators import prices as price_ops
 from ventasol.operators import profit as ops
+from ventasol.operators.joins import small_side
+from ventasol.operators.results import latest_rows, member_pattern
 from ventasol.operators.versions import shape_pairs
 from ventasol.session import run_path
 from ventasol.sinks.writers import read_back, write_concurrently, write_partitioned, write_table
+from ventasol.sources.archives import list_archives
+from ventasol.sources.files import read_result_files
 from ventasol.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 _MARGINS_CTE = """
 WITH p AS (
   SELECT r.scenario, r.region_id, r.year, r.hour,
@@ -234,3 +242,79 @@ def evaluate_weather_year(spark: SparkSession, data_dir: str, scenario: str = DE
     write_partitioned(profits, profit_path, ["scenario"])
     return (read_back(spark, profit_path, profits.schema).where(F.col("scenario") == scenario)
             .select(*ops.PROFIT_COLUMNS))
+
+
+# The same with the latest delivery of every key in place of all rows, side by side with the profits of all rows.
+DELIVERY_EFFECT_SQL = """
+WITH lr AS (SELECT * FROM region_results QUALIFY row_number() OVER (
+              PARTITION BY scenario, region_id, run_id, year, hour
+              ORDER BY written_at DESC, price DESC NULLS LAST, markup DESC NULLS LAST, start_cost DESC NULLS LAST) = 1),
+lk AS (SELECT * FROM plant_results QUALIFY row_number() OVER (
+         PARTITION BY scenario, plant_id, run_id, year, hour
+         ORDER BY written_at DESC, dispatch DESC NULLS LAST, capacity DESC NULLS LAST, var_cost DESC NULLS LAST) = 1),
+r AS (SELECT false AS latest, * FROM region_results UNION ALL SELECT true, * FROM lr),
+k AS (SELECT false AS latest, * FROM plant_results UNION ALL SELECT true, * FROM lk),
+p AS (SELECT r.*, (r.price + r.markup + r.start_cost) * l.low_cut AS final_price
+      FROM r JOIN low_cut l ON l.year = r.year AND l.hour = r.hour WHERE r.hour BETWEEN 1 AND 8760),
+n AS (SELECT latest, scenario, year, plant_id, count(*) AS n FROM k GROUP BY ALL),
+a AS (SELECT k.latest, k.scenario, k.year, k.plant_id, avg(k.capacity) AS cap,
+             coalesce(sum((p.final_price + k.var_cost) * k.dispatch), 0) AS margin
+      FROM k JOIN plants s ON s.plant_id = k.plant_id AND s.selected AND s.region_id IS NOT NULL
+      LEFT JOIN p ON p.latest = k.latest AND p.scenario = k.scenario AND p.region_id = s.region_id
+                 AND p.year = k.year AND p.hour = k.hour
+      GROUP BY ALL),
+f AS (SELECT a.*, n.n, CASE WHEN cap > 0 THEN round_even(margin / (cap * 1000), 1) END AS profit
+      FROM a JOIN n USING (latest, scenario, year, plant_id))
+SELECT x.scenario, x.year, x.plant_id, x.profit AS profit_all, y.profit AS profit_latest,
+       round_even(y.profit - x.profit, 1) AS change, x.n - y.n AS n_superseded
+FROM f x JOIN f y ON y.scenario = x.scenario AND y.year = x.year AND y.plant_id = x.plant_id AND y.latest
+WHERE NOT x.latest
+"""
+
+
+def delivery_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far repeated and rerun result files distort annual profits, against the latest delivery of every hour."""
+    t = Tables(spark, data_dir)
+    both = lambda rows, kind: rows.withColumn("latest", F.lit(False)).unionByName(
+        latest_rows(rows, kind).withColumn("latest", F.lit(True)), allowMissingColumns=True)
+    regions = both(t.region_results, "region")
+    prices = price_ops.final_price(price_ops.join_low_cut(price_ops.valid_hours(regions), t.low_cut))
+    return ops.delivery_effect(ops.reduced_profits(both(t.plant_results, "plant"), t.plants, prices, by=("latest",)))
+
+
+def profits_from_archives(spark: SparkSession, archives: str, data_dir: str, scenarios: list[str] | None = None) -> DataFrame:
+    """Whole evaluation from the market model's result archives under the folder ``archives``.
+
+    Writes the hourly price table of all delivered rows, then computes each studied plant's annual profit per installed kW
+    from it. ``data_dir`` holds the tables of plants, regions and low-cut factors. Every scenario has an archive ``a`` and
+    one ``b``; absent archives, unreadable ones and those without matching files are reported, and the job goes on.
+    ``scenarios`` limits the run and says which ones to expect; by default it takes all that have an archive.
+    """
+    t = Tables(spark, data_dir)
+    run = run_path(spark, "profits_from_archives", data_dir)
+    chosen = F.lit(True) if scenarios is None else F.col("scenario").isin(scenarios)
+    _report_archives(spark, archives, scenarios).write.parquet(run + "/archive_problems")
+
+    prices = price_ops.hourly_prices(read_result_files(spark, archives, "region").where(chosen), t.low_cut, t.regions)
+    write_partitioned(prices, run + "/prices", ["scenario", "year"])
+    stored = read_back(spark, run + "/prices", prices.schema)
+    profits = ops.reduced_profits(read_result_files(spark, archives, "plant").where(chosen), t.plants, stored)
+    result = (profits.join(small_side(ops.studied_plants(t.plants)), "plant_id")
+              .select("scenario", "year", "plant_id", "region_id", "profit_per_kw"))
+    write_partitioned(result, run + "/profits", ["scenario"])
+    return read_back(spark, run + "/profits", result.schema).select(*result.columns)
+
+
+def _report_archives(spark: SparkSession, path: str, scenarios: list[str] | None) -> DataFrame:
+    """(scenario, part, kind, problem) of every expected archive that is absent, unreadable or has no file of a kind."""
+    problems = []
+    for kind in ("region", "plant"):
+        found = {(a.scenario, a.part): a for a in list_archives(path, member_pattern(kind))[0]}
+        for scenario in sorted(scenarios or {s for s, _ in found}):
+            for part in ("a", "b"):
+                archive = found.get((scenario, part))
+                if archive is None or not archive.members:
+                    problem = "absent" if archive is None else archive.problem or "no matching files"
+                    log.warning("scenario %s, archive %s, %s results: %s", scenario, part, kind, problem)
+                    problems.append((scenario, part, kind, problem))
+    return spark.createDataFrame(problems, "scenario string, part string, kind string, problem string")
