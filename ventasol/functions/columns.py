@@ -55,6 +55,11 @@ def decimal_number(text: Column | str, decimal_comma: bool = False, pattern: str
     return F.when(t.rlike(pattern), t.try_cast("double"))
 
 
+def correlation(x: Column | str, y: Column | str) -> Column:
+    """Pearson correlation as an aggregate; NULL, not an error, when either side is constant."""
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+
 def tech_code(raw: Column | str) -> Column:
     """Raw technology name to its code (pv, csp, wind_on, wind_off); other names stay unchanged."""
     raw = _col(raw)

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ventasol.functions import (decimal_number, is_decimal, profile_name, round_half_even, scenario_label,
-                                shape_label, tech_code)
-from ventasol.functions.columns import SOLAR_TECHS, WIND_TECHS
+                                shape_label, tech_code, zone_plant_label)
+from ventasol.functions.columns import SOLAR_TECHS, WIND_TECHS, strip
 from ventasol.operators.joins import few_rows, small_side
 
 DEFAULT_TARGET_YEAR = 2033
@@ -228,6 +228,14 @@ def plant_mapping_clean(plant_map: DataFrame) -> DataFrame:
                           tech_abb.alias("tech_abb"))
 
 
+def plant_labels(mapping: DataFrame, year: int = DEFAULT_TARGET_YEAR) -> DataFrame:
+    """(plant_id, label, n_rows, repeated) from mapping rows; of an id's rows the one with the greatest ``place`` counts."""
+    last = mapping.groupBy(F.col("kwid").alias("plant_id")).agg(
+        F.max_by(F.struct("region", "shapetype"), "place").alias("last"), F.count(F.lit(1)).alias("n_rows"))
+    label = zone_plant_label(strip("last.region"), year, F.coalesce(shape_label("last.shapetype"), F.lit("")))
+    return last.select("plant_id", label.alias("label"), "n_rows", (F.col("n_rows") > 1).alias("repeated"))
+
+
 # ---------------------------------------------------------------- region series
 
 def region_profiles(zone_series: DataFrame, zone_links: DataFrame) -> DataFrame:

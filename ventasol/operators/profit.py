@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ventasol.functions import (group_key, harmonize_tech, normalized_name, plant_shape, plant_technology,
                                 round_half_even)
+from ventasol.functions.columns import correlation, strip
 from ventasol.operators.joins import small_side
 
 MARGIN_COLUMNS = ["scenario", "plant_id", "region_id", "year", "hour", "capacity", "dispatch", "var_cost",
@@ -187,6 +188,23 @@ def scenario_income_ranking(profits: DataFrame) -> DataFrame:
     return agg.select("plant_id", "scenario", "income", "n_years", F.row_number().over(w).alias("rank"))
 
 
+def weather_income_link(plant_series: DataFrame, profits: DataFrame) -> DataFrame:
+    """How a plant's annual profit follows its weather-dependent yield, over the scenarios that have both.
+
+    The yield is the mean of ``1 - unavailability`` of the plant's series in a scenario. The slope (profit per unit of
+    yield) needs two different yields, the correlation two different profits as well.
+    """
+    yields = (plant_series.where("unavailability is not null")
+              .groupBy(F.col("kwid").alias("plant_id"), strip("scenario").alias("label"))
+              .agg(F.avg(1 - F.col("unavailability")).alias("yield")))
+    both = (profits.where("profit_per_kw is not null").withColumn("label", strip("scenario")).join(yields, ["plant_id", "label"]))
+    yields_vary, profits_vary = F.min("yield") < F.max("yield"), F.min("profit_per_kw") < F.max("profit_per_kw")
+    return both.groupBy("plant_id", "year").agg(
+        F.count(F.lit(1)).alias("n_scenarios"), F.avg("yield").alias("mean_yield"), F.avg("profit_per_kw").alias("mean_profit"),
+        F.when(yields_vary, F.try_divide(F.covar_pop("profit_per_kw", "yield"), F.var_pop("yield"))).alias("slope"),
+        F.when(yields_vary & profits_vary, correlation("profit_per_kw", "yield")).alias("correlation"))
+
+
 def capture_prices(margins: DataFrame, prices: DataFrame) -> DataFrame:
     """Dispatch-weighted final price a plant earns per scenario and year, against its region's base price.
 

@@ -75,6 +75,31 @@ def bootstrap_totals(pool: DataFrame, target_col: str, value_col: str, n_draws:
     return _join_totals(values, order_cols, target_col, n_draws, steps, seed)
 
 
+def cumulative_income(pool: DataFrame, start_year: int, life_time: int = DEFAULT_LIFE_TIME, rate: float = 0.08,
+                      n_draws: int = DEFAULT_DRAWS, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How each plant's discounted income accumulates over its years, as mean and percentiles of resampled lifetimes.
+
+    ``pool`` (plant_id, scenario, year, profit_per_kw) has one row per scenario and market year of a plant. Every draw
+    picks one of them per operating year, and its running total is folded within the draw. Draws are spread over the
+    cluster and reduced to mergeable quantile sketches per plant and year; none is shuffled.
+    """
+    entry = F.struct("scenario", "year", F.coalesce("profit_per_kw", F.lit(0.0)).alias("v"))
+    pools = (pool.groupBy("plant_id").agg(F.array_sort(F.collect_list(entry)).alias("pool"))
+             .select("plant_id", F.transform("pool", lambda e: e["v"]).alias("pool")))
+    blocks = F.sequence(F.lit(0), F.lit(-(-n_draws // DRAW_BLOCK) - 1))
+    draws = (pools.withColumn("block", F.explode(blocks))
+             .repartition(pool.sparkSession.sparkContext.defaultParallelism, "plant_id", "block")
+             .withColumn("draw", F.explode(F.sequence(F.col("block") * DRAW_BLOCK + 1,
+                                                      F.least((F.col("block") + 1) * DRAW_BLOCK, F.lit(n_draws))))))
+    income = lambda t: F.get("pool", _pick(seed, F.col("plant_id"), F.col("draw"), t, F.size("pool")).cast("int")) / F.pow(F.lit(1 + rate), t)
+    running = F.aggregate(F.sequence(F.lit(1), F.lit(life_time)), F.array(income(F.lit(0))),
+                          lambda done, t: F.concat(done, F.array(F.element_at(done, -1) + income(t)))) if life_time else F.array(income(F.lit(0)))
+    return (draws.select("plant_id", F.posexplode(running).alias("t", "income")).groupBy("plant_id", "t")
+            .agg(F.avg("income").alias("mean_income"), F.percentile_approx("income", [0.05, 0.5, 0.95], 10_000).alias("p"))
+            .select("plant_id", (F.col("t") + start_year).alias("year"), "mean_income", F.col("p")[0].alias("p05"),
+                    F.col("p")[1].alias("p50"), F.col("p")[2].alias("p95")))
+
+
 DRAW_BLOCK = 1000
 
 

@@ -393,6 +393,25 @@ def plant_mapping_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.plant_mapping_clean(Tables(spark, data_dir).as_stored("plant_map"))
 
 
+def plant_series_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series of every plant-mapping row, without writing a report."""
+    t = Tables(spark, data_dir)
+    s = _stages(t, reuse_regions=True)
+    return ops.plant_profiles(ops.plant_mapping_clean(t.as_stored("plant_map")), s["regions"], s["shape_b"])
+
+
+def plant_labels(spark: SparkSession, data_dir: str, year: int = TARGET_YEAR) -> DataFrame:
+    """One name per plant id of the mapping, after its zone and shape, and how often the id is listed.
+
+    Where an id is listed several times the last row of the mapping file counts, however the file is read.
+    """
+    stored = Tables(spark, data_dir).as_stored("plant_map")
+    place = F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    names = {c.strip().lower(): c for c in stored.columns}
+    return ops.plant_labels(stored.select(*[F.col(f"`{names[c]}`").alias(c) for c in ("kwid", "region", "shapetype")],
+                                          place.alias("place")), year)
+
+
 def plant_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plant-mapping row with its region series; rows without one are written as a report."""
     t = Tables(spark, data_dir)

@@ -12,6 +12,7 @@ from ventasol.operators import profit as ops
 from ventasol.operators.joins import small_side
 from ventasol.operators.results import latest_rows, member_pattern
 from ventasol.operators.versions import shape_pairs
+from ventasol.plans.preparation import plant_series_frame
 from ventasol.session import run_path
 from ventasol.sinks.writers import read_back, write_concurrently, write_partitioned, write_table
 from ventasol.sources.archives import list_archives
@@ -318,3 +319,26 @@ def _report_archives(spark: SparkSession, path: str, scenarios: list[str] | None
                     log.warning("scenario %s, archive %s, %s results: %s", scenario, part, kind, problem)
                     problems.append((scenario, part, kind, problem))
     return spark.createDataFrame(problems, "scenario string, part string, kind string, problem string")
+
+
+def weather_income_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly the weather drives each plant's income, across all weather scenarios."""
+    return ops.weather_income_link(plant_series_frame(spark, data_dir), profits_frame(spark, data_dir))
+
+
+DEFAULT_CHOICE = [f"WS{i}" for i in range(1, 37)]
+
+
+def chosen_scenario_profits(spark: SparkSession, data_dir: str, scenarios: list[str] | None = None) -> DataFrame:
+    """Stored profits of the chosen weather scenarios (WS1 to WS36 by default), and a row for each that has none.
+
+    Profits are stored with one partition per scenario; only the chosen ones are read.
+    """
+    wanted = sorted(set(DEFAULT_CHOICE if scenarios is None else scenarios))
+    table = plant_profitability(spark, data_dir).where(F.col("scenario").isin(wanted))
+    found = {r.scenario for r in table.select("scenario").distinct().collect()}
+    absent = [(label,) for label in wanted if label not in found]
+    for (label,) in absent:
+        log.warning("scenario %s has no stored profits", label)
+    rows = table.select("scenario", "year", "plant_id", "region_name", "technology", "profit_per_kw", F.lit(True).alias("found"))
+    return rows.unionByName(spark.createDataFrame(absent, "scenario string").withColumn("found", F.lit(False)), allowMissingColumns=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ventasol.operators import profit as profit_ops
 from ventasol.operators import risk as ops
@@ -103,3 +104,27 @@ def bootstrap_discounted_income(spark: SparkSession, data_dir: str, start_year:
     flows = ops.lifetime_cash_flows(profits_frame(spark, data_dir), start_year, rate)
     pool = cut_lineage(flows.select("plant_id", "scenario", "year", "discounted_profit"))
     return ops.bootstrap_totals(pool, "plant_id", "discounted_profit", seed=seed)
+
+
+def cumulative_income(spark: SparkSession, data_dir: str, plants: list[int] | None = None, scenarios: list[str] | None = None,
+                      start_year: int = START_YEAR, life_time: int = ops.DEFAULT_LIFE_TIME, rate: float = RATE,
+                      n_draws: int = ops.DEFAULT_DRAWS, seed: int = ops.DEFAULT_SEED) -> DataFrame:
+    """Risk study for chosen plants and scenarios (all by default): discounted income up to each operating year.
+
+    A chosen plant without profits raises ``ValueError``. Chosen scenarios without profits are reported, and the job goes on.
+    """
+    pool = profits_frame(spark, data_dir).select("plant_id", "scenario", "year", "profit_per_kw")
+    if scenarios is not None:
+        pool = pool.where(F.col("scenario").isin(scenarios))
+    if plants is not None:
+        pool = pool.where(F.col("plant_id").isin(plants))
+    pool = cut_lineage(pool)
+    if plants is not None:
+        unknown = set(plants) - {r.plant_id for r in pool.select("plant_id").distinct().collect()}
+        if unknown:
+            raise ValueError(f"no profits for plants {sorted(unknown)}")
+    if scenarios is not None:
+        absent = sorted(set(scenarios) - {r.scenario for r in pool.select("scenario").distinct().collect()})
+        write_table(spark.createDataFrame([(x,) for x in absent], "scenario string"),
+                    run_path(spark, "cumulative_income", data_dir) + "/absent_scenarios")
+    return ops.cumulative_income(pool, start_year, life_time, rate, n_draws, seed)
