@@ -39,8 +39,7 @@ def test_removed_scenarios_and_years_do_not_return(spark, folder):
             results.ingest_plant_results: 2}
     save_results(spark, folder, [("WS1", 2031), ("WS1", 2032), ("WS2", 2031)])
     for job, n in jobs.items():
-        if job is not prices.resume_hourly_prices:  # keeps finished scenarios as they were
-            assert job(spark, folder).count() == 3 * n, job.__name__
+        assert job(spark, folder).count() == 3 * n, job.__name__
     assert profit.evaluate_weather_year(spark, folder, "WS2").count() == 1
     save_results(spark, folder, [("WS1", 2031)])
     for job, n in jobs.items():
@@ -50,6 +49,17 @@ def test_removed_scenarios_and_years_do_not_return(spark, folder):
     assert {r.final_price for r in prices.hourly_prices(spark, folder).collect()} == {28.0}
 
 
+def test_changed_added_and_removed_rows(spark, folder):
+    """Each job over the same path returns what the tables hold now, and again so when nothing has changed."""
+    state = lambda price, hours: save(spark, folder, "region_results", [
+        ("WS1", "a.zip", "out/SQLLoader_RegResults_2031_0_1.dat", WRITTEN, 1, 7, 1, 2031, h, price, 0.0, 0.0) for h in hours])
+    jobs = (prices.resume_hourly_prices, results.ingest_region_results, results.upsert_region_results)
+    for price, hours in ((50.0, [1, 2]), (80.0, [1, 2]), (40.0, [1]), (40.0, [1])):
+        state(price, hours)
+        for job in jobs:
+            assert sorted((r.hour, r.price) for r in job(spark, folder).collect()) == [(h, price) for h in hours], job.__name__
+
+
 def test_mapping_header_is_checked_as_stored(spark, tmp_path):
     columns = [" Region", "TECHNOLOGY", "kwid", "ShapeType", "regid"]
     row = [("North", "Wind_Onshore", 3, "\tSHAPE_B\n", 7)]

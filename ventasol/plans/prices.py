@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ventasol.operators import prices as ops
-from ventasol.session import cut_lineage, run_path, table_path
+from ventasol.session import cut_lineage, input_state, run_path, table_path
 from ventasol.sinks.writers import read_back, write_concurrently, write_partitioned, write_table
-from ventasol.sources.tables import Tables
+from ventasol.sources.tables import Tables, table_location
 
 log = logging.getLogger(__name__)
 
@@ -192,9 +192,10 @@ def resume_hourly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     A scenario's prices are written into its own partition (replacing whatever an interrupted attempt
     left), and only then is the scenario recorded as finished. A restart skips finished scenarios and
     redoes the rest from scratch. Readers see finished scenarios only, so a half-written scenario is
-    never exposed and none is lost or doubled.
+    never exposed and none is lost or doubled. A changed input has a ledger of its own.
     """
-    base = table_path(spark, "resume_hourly_prices", data_dir, "")
+    state = input_state(spark, *[table_location(data_dir, name) for name in ("region_results", "low_cut", "regions")])
+    base = table_path(spark, "resume_hourly_prices", data_dir, f"{state}/")
     prices_path, ledger_path = base + "prices", base + "finished"
     t = Tables(spark, data_dir)
     scenarios = sorted(r[0] for r in t.region_results.select("scenario").distinct().collect())

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ventasol.operators import results as ops
-from ventasol.session import cut_lineage, run_path, table_path
+from ventasol.session import cut_lineage, input_state, run_path, table_path
 from ventasol.sinks.writers import read_back, write_concurrently, write_partitioned, write_table
-from ventasol.sources.tables import SCHEMAS, Tables
+from ventasol.sources.tables import SCHEMAS, Tables, table_location
 
 log = logging.getLogger(__name__)
 
@@ -118,6 +118,12 @@ def result_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.file_inventory(t.region_results, "region").unionByName(ops.file_inventory(t.plant_results, "plant"))
 
 
+def _kept_table(spark: SparkSession, data_dir: str, job: str, table: str, given: DataFrame | None) -> str:
+    """Location of a table kept across runs: one for all given batches, else one for the input table as it is now."""
+    state = "batches" if given is not None else input_state(spark, table_location(data_dir, table))
+    return table_path(spark, f"{job}_{table}", data_dir, f"{state}/table")
+
+
 def ingest_results(spark: SparkSession, data_dir: str, kind: str, results: DataFrame | None = None) -> DataFrame:
     """Load result rows into a typed table partitioned by scenario and year.
 
@@ -128,7 +134,7 @@ def ingest_results(spark: SparkSession, data_dir: str, kind: str, results: DataF
     table = _KIND_TABLE[kind]
     rows = results if results is not None else getattr(Tables(spark, data_dir), table)
     accepted, quarantined = ops.split_accepted(rows, kind)
-    path = table_path(spark, f"ingest_{table}", data_dir, "table")
+    path = _kept_table(spark, data_dir, "ingest", table, results)
     run = run_path(spark, f"ingest_{table}", data_dir)
     loaded = (accepted.groupBy("scenario", "member").agg(F.count(F.lit(1)).alias("n_rows"))
               .withColumn("loaded_at", F.current_timestamp()))
@@ -163,7 +169,7 @@ def upsert_results(spark: SparkSession, data_dir: str, kind: str, batch: DataFra
     """
     table = _KIND_TABLE[kind]
     rows = batch if batch is not None else getattr(Tables(spark, data_dir), table)
-    path = table_path(spark, f"upsert_{table}", data_dir, "latest_by_year")
+    path = _kept_table(spark, data_dir, "upsert", table, batch)
     incoming = ops.latest_rows(rows, kind)
     schema = incoming.schema
     touched = incoming.select("scenario", "year").distinct()

@@ -9,6 +9,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings that every job relies on; they are applied when a session is built by this package and can be
 # applied to an existing session with ``tune``.
@@ -116,6 +117,18 @@ def table_path(spark: SparkSession, job: str, data_dir: str, name: str) -> str:
     return f"{checkpoint_root(spark)}/tables/{dataset_tag(data_dir)}/{job}/{name}"
 
 
+def input_state(spark: SparkSession, *paths: str) -> str:
+    """Short name of what the files under ``paths`` hold now: it changes with their names, sizes or modification times.
+
+    Jobs that resume or accumulate keep their tables under it, so that a changed input starts afresh and only an
+    interrupted run over the same files goes on.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+             .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h")))
+    n, total = files.agg(F.count(F.lit(1)), F.sum("h")).first()
+    return hashlib.sha1(f"{n}:{total}".encode()).hexdigest()[:12]
+
+
 def run_path(spark: SparkSession, job: str, data_dir: str) -> str:
     """Fresh folder for the reports of one run of a job; earlier runs are left untouched."""
     stamp = time.strftime("%Y%m%dT%H%M%S")
