@@ -2,6 +2,7 @@
 
 import datetime
 import itertools
+import os
 import random
 
 import numpy as np
@@ -12,6 +13,7 @@ from ventasol.operators.profiles import plant_labels
 from ventasol.plans import profit as profit_jobs
 from ventasol.plans.preparation import plant_labels as plant_labels_job
 from ventasol.plans.risk import cumulative_income
+from ventasol.session import dataset_tag
 from ventasol.sources.tables import SCHEMAS
 
 DAYS = [datetime.datetime(2026, 3, d) for d in (1, 2)]
@@ -51,11 +53,19 @@ def test_reduced_profits_equal_joined_ones(spark):
                                    "scenario string, region_id long, year int, hour int, final_price double")
     want = profit.annual_profit_per_kw(profit.hourly_margins(rows, plants, prices))
     got = profit.reduced_profits(rows, plants, prices)
-    assert sorted(map(tuple, got.drop("n_rows").collect())) == sorted(map(tuple, want.collect()))
+    assert sorted(map(tuple, got.drop("n_rows", "has_gaps").collect())) == sorted(map(tuple, want.collect()))
     counts = {r.plant_id: r["count"] for r in rows.groupBy("plant_id").count().collect()}
     assert all(r.n_rows == counts[r.plant_id] for r in got.collect())
 
 
+def test_missing_price_report_of_the_profit_job(spark, small_dir):
+    profit_jobs.plant_profitability(spark, small_dir)
+    runs = f"{spark.conf.get('ventasol.workspace')}/runs/{dataset_tag(small_dir)}/plant_profitability"
+    report = spark.read.parquet(f"{runs}/{max(os.listdir(runs))}/missing_prices")
+    want = profit_jobs.missing_prices(spark, small_dir)
+    assert want.count() > 0 and want.exceptAll(report.select(want.columns)).isEmpty() and report.count() == want.count()
+
+
 def test_hourly_errors_and_rank(spark):
     pairs = spark.createDataFrame([("PV_Vektor", "QA", "QA", "pv_2033_QA00")], "sheet string, label string, code string, profile string")
     trimmed = spark.createDataFrame([("PV_Vektor", "pv", "QA", h, v) for h, v in ((1, 0.5), (2, 0.7), (3, None))],

@@ -28,9 +28,12 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+WHITE_SPACE = " \t\n\v\f\r"
+
+
 def strip(text: Column | str) -> Column:
     """Text without surrounding white space of any kind (tabs and line ends too)."""
-    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    return F.btrim(_col(text), F.lit(WHITE_SPACE))
 
 
 def round_half_even(x: Column | str, digits: int) -> Column:

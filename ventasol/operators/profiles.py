@@ -139,7 +139,7 @@ def quarantine_cells(cf_cells: DataFrame) -> DataFrame:
     number = decimal_number("value")
     reason = (F.when(~is_decimal("value"), "not_a_number")
               .when((number < 0) | (number > 1), "out_of_range"))
-    return (cells.select("file_name", F.trim("scenario").alias("scenario"), F.col("row_no").alias("hour"),
+    return (cells.select("file_name", strip("scenario").alias("scenario"), F.col("row_no").alias("hour"),
                          "value", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
@@ -172,7 +172,7 @@ def zone_unavailability(cells: DataFrame) -> DataFrame:
 
 def file_scenarios_without_numbers(cells: DataFrame) -> DataFrame:
     """(file, trimmed scenario header) of ``selected_cells`` in which no cell is a decimal number."""
-    per = (cells.groupBy("file_name", F.trim("scenario").alias("scenario"))
+    per = (cells.groupBy("file_name", strip("scenario").alias("scenario"))
            .agg(F.max(is_decimal("value").cast("int")).alias("any_number")))
     return per.where(F.col("any_number") == 0).select("file_name", "scenario")
 
@@ -365,7 +365,8 @@ def nearest_knot(values: DataFrame, knots: DataFrame) -> DataFrame:
 def shape_b_profiles(region_series: DataFrame, knots: DataFrame) -> DataFrame:
     """Wind region series converted from shape A to shape B through the nearest curve knot.
 
-    The lookup is computed once per distinct value and joined back; NULL stays NULL.
+    The lookup is computed once per distinct value. These are four-decimal numbers, so the counted lookup is broadcast and
+    the series keep their places; NULL stays NULL.
     """
     curve = None
     for raw, name in CURVE_OF_TECH.items():
@@ -375,8 +376,8 @@ def shape_b_profiles(region_series: DataFrame, knots: DataFrame) -> DataFrame:
             .withColumn("tech", curve))
     distinct_values = (wind.where(F.col("unavailability").isNotNull())
                        .select("tech", F.col("unavailability").alias("value")).distinct())
-    lookup = nearest_knot(distinct_values, knots)
-    joined = wind.join(lookup, (wind.tech == lookup.tech) & (wind.unavailability == lookup.value), "left")
+    lookup = few_rows(nearest_knot(distinct_values, knots))
+    joined = wind.withColumn("value", F.col("unavailability")).join(lookup, ["tech", "value"], "left")
     return joined.select("region", "technology", "scenario", "hour",
                          F.col("unavailability").alias("unavailability_a"),
                          F.col("b").alias("unavailability_b"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ventasol.functions import (group_key, harmonize_tech, normalized_name, plant_shape, plant_technology,
                                 round_half_even)
 from ventasol.functions.columns import correlation, strip
-from ventasol.operators.joins import small_side
+from ventasol.operators.joins import few_rows, small_side
+from ventasol.operators.prices import HOURS_PER_YEAR
 
 MARGIN_COLUMNS = ["scenario", "plant_id", "region_id", "year", "hour", "capacity", "dispatch", "var_cost",
                   "final_price", "margin"]
@@ -57,6 +58,18 @@ def missing_prices(margins: DataFrame) -> DataFrame:
                     "final_price"))
 
 
+def missing_prices_in_gaps(plant_results: DataFrame, plants: DataFrame, prices: DataFrame, profits: DataFrame) -> DataFrame:
+    """``missing_prices`` of all rows, where ``reduced_profits`` has told which plant-years have gaps.
+
+    Hours outside 1 to 8760 never have a price. Of the others only the rows of plant-years with gaps meet the prices again.
+    """
+    inside = F.col("hour").between(1, HOURS_PER_YEAR)
+    outside = attach_region(plant_results.where(~inside), plants).withColumn("final_price", F.lit(None).cast("double"))
+    gaps = few_rows(profits.where("has_gaps").select("scenario", "year", "plant_id"))
+    rows = plant_results.where(inside).join(gaps, ["scenario", "year", "plant_id"], "left_semi")
+    return missing_prices(outside).unionByName(missing_prices(hourly_margins(rows, plants, prices)))
+
+
 def annual_profit_per_kw(margins: DataFrame) -> DataFrame:
     """Per (scenario, year, plant): margin sum over mean installed kW, one decimal, half-even.
 
@@ -72,7 +85,9 @@ def annual_profit_per_kw(margins: DataFrame) -> DataFrame:
 
 
 def reduced_profits(plant_results: DataFrame, plants: DataFrame, prices: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """``annual_profit_per_kw`` of ``hourly_margins`` without building the joined rows; also ``n_rows``, the plant rows.
+    """``annual_profit_per_kw`` of ``hourly_margins`` without building the joined rows.
+
+    Also returns ``n_rows``, the number of plant rows, and ``has_gaps``, whether an hour of the year lacks a price.
 
     Every price row of an hour meets every plant row of that hour, so files delivered twice multiply in a join. Sums over
     these pairs follow from sums of either side alone::
@@ -94,12 +109,13 @@ def reduced_profits(plant_results: DataFrame, plants: DataFrame, prices: DataFra
     # A plant row without a price keeps one row in the join.
     matches = F.coalesce("n_matches", F.lit(1))
     margin = F.when(F.col("n_prices") > 0, F.col("price_sum") * F.col("energy") + F.col("n_prices") * F.col("cost"))
+    gap = F.col("hour").between(1, HOURS_PER_YEAR) & (F.coalesce("n_prices", F.lit(0)) < matches)
     agg = (plant_hours.join(price_hours, hour, "left").groupBy(*by, "scenario", "year", "plant_id")
            .agg((F.sum(F.col("capacity") * matches) / F.sum(F.col("n_capacity") * matches)).alias("cap"),
-                F.sum(margin).alias("margin_sum"), F.sum("n_rows").alias("n_rows")))
+                F.sum(margin).alias("margin_sum"), F.sum("n_rows").alias("n_rows"), F.max(gap).alias("has_gaps")))
     profit = F.coalesce("margin_sum", F.lit(0.0)) / (F.col("cap") * 1000.0)
     return agg.select(*by, "scenario", "year", "plant_id",
-                      F.when(F.col("cap") > 0, round_half_even(profit, 1)).alias("profit_per_kw"), "n_rows")
+                      F.when(F.col("cap") > 0, round_half_even(profit, 1)).alias("profit_per_kw"), "n_rows", "has_gaps")
 
 
 def delivery_effect(profits: DataFrame) -> DataFrame:

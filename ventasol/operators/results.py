@@ -65,7 +65,10 @@ def duplicate_keys(results: DataFrame, kind: str) -> DataFrame:
 
 
 def file_inventory(results: DataFrame, kind: str) -> DataFrame:
-    """One row per delivered file (scenario, archive, member) with its year, rows, hours and write time."""
+    """One row per delivered file (scenario, archive, member) with its year, rows, hours and write time.
+
+    A file number too large for an integer gives NULL.
+    """
     files = (results.groupBy("scenario", "source", "member")
              .agg(F.max("written_at").alias("written_at"), F.count(F.lit(1)).alias("n_rows"),
                   F.min("hour").alias("min_hour"), F.max("hour").alias("max_hour")))
@@ -76,8 +79,8 @@ def file_inventory(results: DataFrame, kind: str) -> DataFrame:
     files = files.select(
         F.lit(kind).alias("kind"), "scenario", "source", "member",
         archive.alias("archive"),
-        F.when(name.rlike(MEMBER_PATTERN), F.regexp_extract(name, MEMBER_PATTERN, 1).cast("int")).alias("year"),
-        F.when(name.rlike(MEMBER_PATTERN), F.regexp_extract(name, MEMBER_PATTERN, 2).cast("int")).alias("file_no"),
+        F.when(name.rlike(MEMBER_PATTERN), F.regexp_extract(name, MEMBER_PATTERN, 1).try_cast("int")).alias("year"),
+        F.when(name.rlike(MEMBER_PATTERN), F.regexp_extract(name, MEMBER_PATTERN, 2).try_cast("int")).alias("file_no"),
         "written_at", "n_rows", "min_hour", "max_hour")
     w = Window.partitionBy("kind", "scenario", "year")
     has_a = F.max((F.col("archive") == "a").cast("int")).over(w)

@@ -11,8 +11,6 @@ from ventasol.operators.joins import small_side
 DEFAULT_DRAWS = 10_000
 DEFAULT_LIFE_TIME = 20
 DEFAULT_SEED = 42
-# Largest pool that is folded as an array per target; larger pools use the join form.
-ARRAY_POOL_LIMIT = 200_000
 
 
 def discount_profit(df: DataFrame, start_year: int, rate: float, value_col: str = "profit_per_kw") -> DataFrame:
@@ -46,7 +44,7 @@ def _pick(seed: int, target: F.Column, draw: F.Column, step: F.Column, size: F.C
 
 def bootstrap_totals(pool: DataFrame, target_col: str, value_col: str, n_draws: int = DEFAULT_DRAWS,
                      life_time: int = DEFAULT_LIFE_TIME, seed: int = DEFAULT_SEED,
-                     method: str = "auto") -> DataFrame:
+                     method: str = "array") -> DataFrame:
     """Resample each target's pool into ``n_draws`` lifetimes of ``life_time + 1`` picks and total them.
 
     Each pick is an independent uniform draw with replacement from the target's pool rows (NULL counts as
@@ -54,20 +52,16 @@ def bootstrap_totals(pool: DataFrame, target_col: str, value_col: str, n_draws:
     partitioned. Picking a scenario in proportion to its rows and then one of its rows is the same as one
     uniform pick from the whole pool.
 
-    The pool of a target has one row per scenario and market year. Pools up to ``ARRAY_POOL_LIMIT`` rows
+    The pool of a target has one row per scenario and market year. Pools
     travel as a sorted array with blocks of draws, which are spread over the cluster; each draw's total is
     one generated expression of ``life_time + 1`` array lookups, with no join and no shuffle of draws.
-    Larger pools, or ``method="join"``, index the pool with ``row_number`` and join each pick to it on
-    (target, position), which scales with any pool size.
+    ``method="join"`` makes the same picks by joining them to the numbered pool, for pools too large for an array.
     """
     extra = [c for c in pool.columns if c not in (target_col, value_col)]
     values = pool.select(F.col(target_col).alias("target"),
                          F.coalesce(F.col(value_col).cast("double"), F.lit(0.0)).alias("v"), *extra)
     order_cols = extra + ["v"]
     steps = life_time + 1
-    if method == "auto":
-        largest = values.groupBy("target").count().agg(F.max("count")).first()[0] or 0
-        method = "array" if largest <= ARRAY_POOL_LIMIT else "join"
     if method == "array":
         return _array_totals(values, order_cols, target_col, n_draws, steps, seed)
     if method != "join":

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from ventasol.operators import prices as ops
 from ventasol.session import cut_lineage, input_state, run_path, table_path
-from ventasol.sinks.writers import read_back, write_concurrently, write_partitioned, write_table
+from ventasol.sinks.writers import read_back, write_partitioned, write_table
 from ventasol.sources.tables import Tables, table_location
 
 log = logging.getLogger(__name__)
@@ -132,11 +132,12 @@ def hourly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = _prices(spark, data_dir)
     run = run_path(spark, "hourly_prices", data_dir)
     path = run + "/prices"
-    matrix = ops.pivot_years(ops.yearly_price_matrix(prices))
-    write_concurrently(
-        lambda: write_partitioned(ops.order_results(prices, ("scenario", "year")), path, ["scenario", "year"]),
-        lambda: write_table(matrix, run + "/yearly_price_matrix"))
-    return read_back(spark, path, prices.schema).select(*ops.PRICE_COLUMNS)
+    write_partitioned(ops.order_results(prices, ("scenario", "year")), path, ["scenario", "year"])
+    stored = read_back(spark, path, prices.schema).select(*ops.PRICE_COLUMNS)
+    # The years are partitions of the stored table, so the matrix needs no second pass over the input to find its columns.
+    years = sorted(r.year for r in stored.select("year").distinct().collect())
+    write_table(ops.pivot_years(ops.yearly_price_matrix(stored), years), run + "/yearly_price_matrix")
+    return stored
 
 
 def yearly_price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from ventasol.operators.joins import small_side
 from ventasol.operators.results import latest_rows, member_pattern
 from ventasol.operators.versions import shape_pairs
 from ventasol.plans.preparation import plant_series_frame
-from ventasol.session import run_path
+from ventasol.session import cut_lineage, run_path
 from ventasol.sinks.writers import read_back, write_concurrently, write_partitioned, write_table
 from ventasol.sources.archives import list_archives
 from ventasol.sources.files import read_result_files
@@ -35,6 +35,16 @@ m AS (
   LEFT JOIN p ON p.scenario = k.scenario AND p.region_id = s.region_id AND p.year = k.year AND p.hour = k.hour)
 """
 
+# The latest delivery of every region-hour and plant-hour of a run.
+_LATEST_CTE = """
+lr AS (SELECT * FROM region_results QUALIFY row_number() OVER (
+              PARTITION BY scenario, region_id, run_id, year, hour
+              ORDER BY written_at DESC, price DESC NULLS LAST, markup DESC NULLS LAST, start_cost DESC NULLS LAST) = 1),
+lk AS (SELECT * FROM plant_results QUALIFY row_number() OVER (
+         PARTITION BY scenario, plant_id, run_id, year, hour
+         ORDER BY written_at DESC, dispatch DESC NULLS LAST, capacity DESC NULLS LAST, var_cost DESC NULLS LAST) = 1)
+"""
+
 _PROFIT_CTE = _MARGINS_CTE + """,
 a AS (
   SELECT scenario, year, plant_id, avg(capacity) AS cap, sum(margin) AS margin_sum
@@ -164,12 +174,14 @@ def plant_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the stored profit table. Every run writes a folder of its own, so it holds the current input's rows only.
     """
     t = Tables(spark, data_dir)
-    margins = _margins(t)
-    profits = ops.label_profits(ops.annual_profit_per_kw(margins), t.plants, t.regions)
+    prices = price_ops.price_rows(t.region_results, t.low_cut)
+    found = cut_lineage(ops.reduced_profits(t.plant_results, t.plants, prices))
+    profits = ops.label_profits(found, t.plants, t.regions)
+    missing = ops.missing_prices_in_gaps(t.plant_results, t.plants, prices, found)
     run = run_path(spark, "plant_profitability", data_dir)
     path, report = run + "/profits", run + "/missing_prices"
     write_concurrently(lambda: write_partitioned(profits, path, ["scenario"]),
-                       lambda: write_table(ops.missing_prices(margins), report))
+                       lambda: write_table(missing, report))
     return read_back(spark, path, profits.schema).select(*ops.PROFIT_COLUMNS)
 
 
@@ -199,7 +211,8 @@ def plant_name_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.plant_name_parts(Tables(spark, data_dir).plants)
 
 
-CAPTURE_PRICE_SQL = _MARGINS_CTE + """,
+CAPTURE_PRICE_SQL = "WITH " + _LATEST_CTE + _MARGINS_CTE.replace("WITH p AS", ", p AS").replace(
+    "region_results r", "lr r").replace("plant_results k", "lk k") + """,
 base AS (SELECT scenario, region_id, year, avg(final_price) AS base_price FROM p GROUP BY 1, 2, 3),
 cp AS (SELECT scenario, year, plant_id, region_id,
               sum(CASE WHEN final_price IS NOT NULL AND dispatch IS NOT NULL THEN dispatch END) AS energy,
@@ -214,10 +227,13 @@ FROM cp LEFT JOIN base ON base.scenario = cp.scenario AND base.region_id = cp.re
 
 
 def capture_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price a studied plant earns per MWh in each scenario and year, and its ratio to the region's base price."""
+    """Price a studied plant earns per MWh in each scenario and year, and its ratio to the region's base price.
+
+    Every hour of a run counts once, with its latest delivered values.
+    """
     t = Tables(spark, data_dir)
-    prices = price_ops.price_rows(t.region_results, t.low_cut)
-    margins = ops.hourly_margins(t.plant_results, t.plants, prices)
+    prices = price_ops.price_rows(latest_rows(t.region_results, "region"), t.low_cut)
+    margins = ops.hourly_margins(latest_rows(t.plant_results, "plant"), t.plants, prices)
     return ops.capture_prices(margins, prices)
 
 
@@ -246,13 +262,7 @@ def evaluate_weather_year(spark: SparkSession, data_dir: str, scenario: str = DE
 
 
 # The same with the latest delivery of every key in place of all rows, side by side with the profits of all rows.
-DELIVERY_EFFECT_SQL = """
-WITH lr AS (SELECT * FROM region_results QUALIFY row_number() OVER (
-              PARTITION BY scenario, region_id, run_id, year, hour
-              ORDER BY written_at DESC, price DESC NULLS LAST, markup DESC NULLS LAST, start_cost DESC NULLS LAST) = 1),
-lk AS (SELECT * FROM plant_results QUALIFY row_number() OVER (
-         PARTITION BY scenario, plant_id, run_id, year, hour
-         ORDER BY written_at DESC, dispatch DESC NULLS LAST, capacity DESC NULLS LAST, var_cost DESC NULLS LAST) = 1),
+DELIVERY_EFFECT_SQL = "WITH " + _LATEST_CTE + """,
 r AS (SELECT false AS latest, * FROM region_results UNION ALL SELECT true, * FROM lr),
 k AS (SELECT false AS latest, * FROM plant_results UNION ALL SELECT true, * FROM lk),
 p AS (SELECT r.*, (r.price + r.markup + r.start_cost) * l.low_cut AS final_price

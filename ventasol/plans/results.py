@@ -47,7 +47,7 @@ SELECT '{kind}' AS kind, scenario, source, member,
        CASE WHEN regexp_matches(split_part(member, '/', -1), '{pattern}')
             THEN CAST(regexp_extract(split_part(member, '/', -1), '{pattern}', 1) AS INTEGER) END AS year,
        CASE WHEN regexp_matches(split_part(member, '/', -1), '{pattern}')
-            THEN CAST(regexp_extract(split_part(member, '/', -1), '{pattern}', 2) AS INTEGER) END AS file_no,
+            THEN TRY_CAST(regexp_extract(split_part(member, '/', -1), '{pattern}', 2) AS INTEGER) END AS file_no,
        max(written_at) AS written_at, count(*) AS n_rows, min(hour) AS min_hour, max(hour) AS max_hour
 FROM {table} GROUP BY scenario, source, member"""
 
