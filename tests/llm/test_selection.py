@@ -7,8 +7,9 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 
-from ventasol.llm import clustering, resampling, toxicity
+from ventasol.llm import clustering, quality, resampling, toxicity, urls
 
 TEXTS = "doc_id long, text string, score string, weight string, place string, found string"
 
@@ -117,3 +118,22 @@ def test_label_model_outvotes_wrong_labels():
     wrong = pick.random(4000) < 0.03
     found = toxicity.posterior(voters, (truth ^ wrong).astype(float)) > 0.5
     assert (found == truth).mean() > 0.995
+
+
+def test_urls_next_to_blocked_ones_stay_allowed(spark):
+    rules = {"net/": urls.BLOCK, "example.com/de/": urls.BLOCK, "org/fr/": urls.ALLOW}
+    rows = [f"http://shop{i % 7}.example.com/{lang}/page{i}" for i in range(60) for lang in ("de", "fr", "es")]
+    rows += [f"http://pills{i % 5}-cheap.net/buy/{i}" for i in range(60)] + [f"http://news.site{i % 5}.org/fr/{i}" for i in range(60)]
+    rows += ["http://pills9-cheap.com/buy/1", "http://news.example.org/de/1"]
+    found = urls.judge(spark.createDataFrame(list(enumerate(rows)), "page_id long, url string"), rules).collect()
+    verdict = {r.host + r.path: r.verdict for r in found}
+    assert {v for k, v in verdict.items() if "example.com/de/" in k} == {urls.BLOCK}
+    assert {v for k, v in verdict.items() if "example.com/fr/" in k or "example.com/es/" in k} == {urls.ALLOW}
+    assert verdict["pills9-cheap.com/buy/1"] == urls.BLOCK and verdict["news.example.org/de/1"] == urls.ALLOW
+
+
+def test_long_words_are_measured_in_characters():
+    latin, tamil = "reading makes everyone wiser over time ", "\u0bb5\u0bbe\u0b9a\u0bbf\u0baa\u0bcd\u0baa\u0bc1 \u0b85\u0bb1\u0bbf\u0bb5\u0bc1 "
+    votes = quality.measure(pa.array([latin * 20, tamil * 20, "a" * 30 + " " + "b" * 30]))["votes"]
+    position = len(quality.RULES) - 1 - [r[0] for r in quality.RULES].index("long_words")
+    assert [int(v) // 3 ** position % 3 for v in votes] == [quality.GOOD, quality.GOOD, quality.BAD]

@@ -77,7 +77,9 @@ def measure(column: pa.Array) -> dict[str, np.ndarray]:
         "n_repeat_words": _repeated(words),
     }
     share = lambda a, b: a / np.maximum(b, 1)
-    size = words.end - words.start
+    # Characters, not bytes: many scripts take three bytes for one.
+    characters = np.concatenate([[0], np.cumsum(~_CONTINUES[byte], dtype=np.int32)])
+    size = characters[words.end] - characters[words.start]
     value = {
         "upper_share": share(row_sums(_UPPER[byte], at), row_sums(_LETTER[byte], at)),
         "symbols_per_word": share(out["n_symbols"], count),

@@ -1,7 +1,7 @@
 """URL filter: host and path rules, and association rules for the URLs that no such rule decides.
 
 Spark's FP-growth mines which combinations of URL tokens go with a blocked or an allowed page. Rules that hold often
-enough and surely enough are kept, less those that a shorter rule says as well. Each combination of tokens in the data
+enough, surely enough and more often than chance are kept, less those that a shorter rule says as well. Each combination of tokens in the data
 finds its rules through an inverted index from tokens to rules; the surest rule decides, then the most frequent.
 """
 
@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from ventasol.llm.storage import stored
 
-ALLOW, BLOCK = "allow", "block"
+ALLOW, BLOCK, OPEN = "allow", "block", "open"
 SUPPORT, CONFIDENCE = 0.005, 0.6
+# How much surer than the verdict's share of all labels a mined rule has to be.
+LIFT = 1.1
 _LABEL = "verdict="
 
 
@@ -44,6 +46,18 @@ def url_tokens(host: F.Column, path: F.Column) -> F.Column:
     return F.array_sort(F.array_distinct(F.concat(words, F.array(site), F.filter(parts, lambda x: x != "path:"))))
 
 
+def tested_tokens(rules: dict[str, str]) -> list[str]:
+    """Tokens that the given rules look at.
+
+    Labels come from those rules, so these tokens go with a verdict by definition and say nothing about other URLs.
+    """
+    found = set()
+    for rule in rules:
+        domain, _, start = rule.partition("/")
+        found |= {f"site:{domain}", *(f"host:{x}" for x in domain.split(".")), *(f"path:{x}" for x in start.split("/") if x)}
+    return sorted(found)
+
+
 def mine(labelled: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
     """(rule_id, tokens, verdict, confidence, support) from ``labelled`` (tokens, verdict).
 
@@ -52,7 +66,7 @@ def mine(labelled: DataFrame, support: float = SUPPORT, confidence: float = CONF
     """
     baskets = labelled.select(F.array_append("tokens", F.concat(F.lit(_LABEL), "verdict")).alias("items"))
     found = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets).associationRules
-    rules = (found.where(F.col("consequent")[0].startswith(_LABEL))
+    rules = (found.where(F.col("consequent")[0].startswith(_LABEL) & (F.col("lift") >= LIFT))
              .where(~F.exists("antecedent", lambda x: x.startswith(_LABEL)))
              .select(F.array_sort("antecedent").alias("tokens"), F.substring_index(F.col("consequent")[0], "=", -1).alias("verdict"),
                      "confidence", "support"))
@@ -76,7 +90,7 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     """page_id, host, path, rule and verdict of every page (``page_id``, ``url``).
 
     The URLs that ``rules`` (rule: allow or block) decide are the labels from which the association rules are mined for
-    the rest. A null URL, or one without ``://``, has an empty host and path. Without any label, the rest is allowed.
+    the rest, from other tokens than those that ``rules`` test. A null URL, or one without ``://``, has an empty host and path. Without any label, the rest is allowed.
     """
     host, path = url_parts(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
@@ -84,8 +98,10 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     verdict = F.lit(None).cast("string")
     for rule, said in rules.items():
         verdict = F.when(F.col("rule") == rule, F.lit(said)).otherwise(verdict)
-    parts = parts.withColumn("verdict", verdict).withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
-    mined = mine(parts.where("verdict is not null"))
+    tokens = F.array_except(url_tokens(F.col("host"), F.col("path")), F.array(*map(F.lit, tested_tokens(rules))).cast("array<string>"))
+    parts = parts.withColumn("verdict", verdict).withColumn("tokens", tokens)
+    # Undecided URLs take part under a label of their own: a token counts as sure only if few of them hold it too.
+    mined = mine(parts.select("tokens", F.coalesce("verdict", F.lit(OPEN)).alias("verdict"))).where(F.col("verdict") != OPEN)
     open_sets = predict(parts.where("verdict is null").select("tokens").distinct(), mined)
     return (parts.join(open_sets, "tokens", "left")
             .select("page_id", "host", "path", "rule", F.coalesce("verdict", "mined").alias("verdict")))
