@@ -15,6 +15,7 @@ import corpus_pipeline
 from ventasol.llm import archives, bpe, fingerprints, maxent, packing, pages, quality, repeats, urls
 from ventasol.llm.near_duplicates import near_duplicates
 from ventasol.llm.queries import tokenizer_file
+from ventasol.llm.text import Words, buffers
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, n_words string, votes string, places string"
@@ -285,3 +286,10 @@ def test_pipeline_stages_keep_columns(spark, tmp_path):
         assert docs.columns == columns, name
     packed = corpus_pipeline.run(spark, table)
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == {r.doc_id for r in docs.select("doc_id").collect()}
+
+
+def test_a_slice_takes_only_its_own_bytes():
+    column = pa.array(["one two", None, "drei", "four five"])
+    data, at = buffers(column.slice(2, 1))
+    assert (data.tobytes(), at.tolist()) == (b"drei", [0, 4])
+    assert Words(column.slice(1, 3)).start.tolist() == [0, 4, 9]

@@ -47,14 +47,17 @@ FOLDED[ord("A"):ord("Z") + 1] = BYTE[ord("a"):ord("z") + 1]
 
 
 def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a string column and the row offsets into them; a null is an empty text."""
+    """The UTF-8 bytes of a string column's rows and the row offsets into them; a null is an empty text.
+
+    A slice of a batch gives its own rows' bytes only, so work on it takes no more memory than the slice needs.
+    """
     column = column.fill_null("") if column.null_count else column
     wide = pa.types.is_large_string(column.type)
     _, offsets, data = column.buffers()
     if not len(column) or offsets is None:
         return np.zeros(0, np.uint8), np.zeros(len(column) + 1, np.int64)
-    at = np.frombuffer(offsets, np.int64 if wide else np.int32)[column.offset:column.offset + len(column) + 1]
-    return np.frombuffer(data or b"", np.uint8), at.astype(np.int64)
+    at = np.frombuffer(offsets, np.int64 if wide else np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
+    return np.frombuffer(data or b"", np.uint8)[at[0]:at[-1]], at - at[0]
 
 
 def _pieces(data: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int]]:
