@@ -56,7 +56,7 @@ def _groups(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     """Order by key and document, the group of each entry in that order, and the groups' starts."""
     order = np.lexsort((doc, key))
     starts = np.flatnonzero(np.concatenate([[True], key[order][1:] != key[order][:-1]])) if len(key) else np.zeros(0, int)
-    return order, np.repeat(np.arange(len(starts)), np.diff(starts, append=len(key))), starts
+    return order, np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=len(key))), starts
 
 
 def _shared(key: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -104,19 +104,22 @@ def _lookup(windows: DataFrame, select: Callable, kind: type, parts: int) -> Dat
 _SCHEMA = pa.schema([("part", pa.int64()), *((n, pa.binary()) for n in ("docs", "sizes", "places", "keys"))])
 
 
-def _send(hashes: np.ndarray, doc: np.ndarray, place: np.ndarray, parts: int, wide: bool, both: bool) -> pa.RecordBatch:
-    """Pack windows for a lookup. Of each hash only the first document asks, and the last if ``both``; others are settled."""
+def _asking(hashes: np.ndarray, doc: np.ndarray, place: np.ndarray, both: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Entries that ask, those settled, and the places; with ``both``, a place is marked if its hash is a block anywhere."""
     order, group, starts = _groups(hashes, doc)
     ordered = doc[order]
-    ends = np.append(starts, len(order))[1:] - 1
+    asks = ordered == ordered[starts][group]
     if len(order) and both:
         block = np.maximum.reduceat(place[order] & _BLOCK, starts)
         place = place.copy()
         place[order] |= block[group]
-        asks = (ordered == ordered[starts][group]) | (ordered == ordered[ends][group])
-    else:
-        asks = ordered == ordered[starts][group]
-    ask, settled = np.sort(order[asks]), np.sort(order[~asks])
+        asks |= ordered == ordered[np.append(starts, len(order))[1:] - 1][group]
+    return np.sort(order[asks]), np.sort(order[~asks]), place
+
+
+def _send(hashes: np.ndarray, doc: np.ndarray, place: np.ndarray, parts: int, wide: bool, both: bool) -> pa.RecordBatch:
+    """Pack windows for a lookup. Of each hash only the first document asks, and the last if ``both``; others are settled."""
+    ask, settled, place = _asking(hashes, doc, place, both)
     key = hashes[ask] if wide else (hashes[ask] >> np.uint64(32)).astype(np.uint32)
     rows = [*_pack((hashes[ask] % np.uint64(parts)).astype(np.int64), doc[ask], place[ask], key),
             *_pack(doc[settled] % parts, doc[settled], place[settled], None)]
@@ -133,31 +136,38 @@ def repeated_runs(docs: DataFrame, length: int = 13) -> DataFrame:
     block = (length + 1) // 2
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
 
+    # The windows of a slice are found in functions of their own, so its words are gone from memory before the lookup is packed.
+    def block_windows(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        words, ids = Words(part.column("text")), part.column("doc_id").to_numpy()
+        # A text that is too short for a run has no windows to offer.
+        hashes, index = words.ngrams(block)
+        use = words.count[words.row[index]] >= length
+        hashes, index = hashes[use], index[use]
+        row = words.row[index]
+        place = (index - words.first[row]).astype(np.uint32)
+        place |= np.where(place % block == 0, _BLOCK, np.uint32(0))
+        return hashes, ids[row], place
+
+    def near_windows(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        words, ids = Words(part.column("text")), part.column("doc_id").to_numpy()
+        hashes, index = words.ngrams(length)
+        near = np.zeros(len(words.hash) + 1, np.int32)
+        for first, found in zip(words.first.tolist(), part.column("places").to_pylist()):
+            place = np.frombuffer(found, "<u4").astype(np.int64)
+            np.add.at(near, first + np.maximum(place - (length - block), 0), 1)
+            np.add.at(near, first + place + 1, -1)
+        use = np.cumsum(near)[index] > 0
+        hashes, index = hashes[use], index[use]
+        row = words.row[index]
+        return hashes, ids[row], (index - words.first[row]).astype(np.uint32)
+
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, size=LOOKUP):
-            words, ids = Words(part.column("text")), part.column("doc_id").to_numpy()
-            # A text that is too short for a run has no windows to offer.
-            hashes, index = words.ngrams(block)
-            use = words.count[words.row[index]] >= length
-            hashes, index = hashes[use], index[use]
-            row = words.row[index]
-            place = (index - words.first[row]).astype(np.uint32)
-            place |= np.where(place % block == 0, _BLOCK, np.uint32(0))
-            yield _send(hashes, ids[row], place, parts, wide=False, both=True)
+            yield _send(*block_windows(part), parts, wide=False, both=True)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, size=LOOKUP):
-            words, ids = Words(part.column("text")), part.column("doc_id").to_numpy()
-            hashes, index = words.ngrams(length)
-            near = np.zeros(len(words.hash) + 1, np.int32)
-            for first, found in zip(words.first.tolist(), part.column("places").to_pylist()):
-                place = np.frombuffer(found, "<u4").astype(np.int64)
-                np.add.at(near, first + np.maximum(place - (length - block), 0), 1)
-                np.add.at(near, first + place + 1, -1)
-            use = np.cumsum(near)[index] > 0
-            hashes, index = hashes[use], index[use]
-            row = words.row[index]
-            yield _send(hashes, ids[row], (index - words.first[row]).astype(np.uint32), parts, wide=True, both=False)
+            yield _send(*near_windows(part), parts, wide=True, both=False)
 
     anchors = stored(_lookup(docs.mapInArrow(probes, _PACKED), _shared, np.uint32, parts), "anchors")
     near = docs.join(anchors.select("doc_id"), "doc_id", "left_semi").join(anchors, "doc_id")
