@@ -51,3 +51,11 @@ def test_margin_join_keeps_fact_sides_unbroadcast(spark, small_dir):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+
+
+def test_delivery_effect_moves_each_result_table_once(spark, small_dir):
+    plan = physical(profit.delivery_effect(spark, small_dir))
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # Plant rows, region rows, and the sums per plant and year.
+    assert len(moved) == 3
+    assert "member" not in plan

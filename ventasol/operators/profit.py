@@ -9,7 +9,7 @@ from ventasol.functions import (group_key, harmonize_tech, normalized_name, plan
                                 round_half_even)
 from ventasol.functions.columns import correlation, strip
 from ventasol.operators.joins import few_rows, small_side
-from ventasol.operators.prices import HOURS_PER_YEAR
+from ventasol.operators.prices import HOURS_PER_YEAR, join_low_cut, valid_hours
 
 MARGIN_COLUMNS = ["scenario", "plant_id", "region_id", "year", "hour", "capacity", "dispatch", "var_cost",
                   "final_price", "margin"]
@@ -84,7 +84,7 @@ def annual_profit_per_kw(margins: DataFrame) -> DataFrame:
                       F.when(F.col("cap") > 0, round_half_even(profit, 1)).alias("profit_per_kw"))
 
 
-def reduced_profits(plant_results: DataFrame, plants: DataFrame, prices: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def reduced_profits(plant_results: DataFrame, plants: DataFrame, prices: DataFrame) -> DataFrame:
     """``annual_profit_per_kw`` of ``hourly_margins`` without building the joined rows.
 
     Also returns ``n_rows``, the number of plant rows, and ``has_gaps``, whether an hour of the year lacks a price.
@@ -94,13 +94,12 @@ def reduced_profits(plant_results: DataFrame, plants: DataFrame, prices: DataFra
 
         sum((price + cost) * dispatch) = sum(price) * sum(dispatch) + n_prices * sum(cost * dispatch)
 
-    Both sides are therefore reduced to one row per key before they meet, and copies never reach the join. ``by`` names
-    further key columns of both inputs.
+    Both sides are therefore reduced to one row per key before they meet, and copies never reach the join.
     """
-    hour = [*by, "scenario", "region_id", "year", "hour"]
+    hour = ["scenario", "region_id", "year", "hour"]
     price_hours = prices.groupBy(*hour).agg(F.count(F.lit(1)).alias("n_matches"), F.count("final_price").alias("n_prices"),
                                             F.sum("final_price").alias("price_sum"))
-    rows = attach_region(plant_results.select(*by, "scenario", "plant_id", "year", "hour", "capacity", "dispatch", "var_cost"), plants)
+    rows = attach_region(plant_results.select("scenario", "plant_id", "year", "hour", "capacity", "dispatch", "var_cost"), plants)
     known = F.col("dispatch").isNotNull() & F.col("var_cost").isNotNull()
     plant_hours = rows.groupBy(*hour, "plant_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count("capacity").alias("n_capacity"), F.sum("capacity").alias("capacity"),
@@ -110,22 +109,61 @@ def reduced_profits(plant_results: DataFrame, plants: DataFrame, prices: DataFra
     matches = F.coalesce("n_matches", F.lit(1))
     margin = F.when(F.col("n_prices") > 0, F.col("price_sum") * F.col("energy") + F.col("n_prices") * F.col("cost"))
     gap = F.col("hour").between(1, HOURS_PER_YEAR) & (F.coalesce("n_prices", F.lit(0)) < matches)
-    agg = (plant_hours.join(price_hours, hour, "left").groupBy(*by, "scenario", "year", "plant_id")
+    agg = (plant_hours.join(price_hours, hour, "left").groupBy("scenario", "year", "plant_id")
            .agg((F.sum(F.col("capacity") * matches) / F.sum(F.col("n_capacity") * matches)).alias("cap"),
                 F.sum(margin).alias("margin_sum"), F.sum("n_rows").alias("n_rows"), F.max(gap).alias("has_gaps")))
     profit = F.coalesce("margin_sum", F.lit(0.0)) / (F.col("cap") * 1000.0)
-    return agg.select(*by, "scenario", "year", "plant_id",
+    return agg.select("scenario", "year", "plant_id",
                       F.when(F.col("cap") > 0, round_half_even(profit, 1)).alias("profit_per_kw"), "n_rows", "has_gaps")
 
 
-def delivery_effect(profits: DataFrame) -> DataFrame:
-    """Profits from all files beside those from the latest deliveries, from ``reduced_profits`` by ``latest``."""
-    pick = lambda latest, col: F.max(F.when(F.col("latest") == latest, F.col(col)))
-    both = profits.groupBy("scenario", "year", "plant_id").agg(
-        pick(False, "profit_per_kw").alias("profit_all"), pick(True, "profit_per_kw").alias("profit_latest"),
-        (pick(False, "n_rows") - pick(True, "n_rows")).alias("n_superseded"))
+def delivery_effect(plant_results: DataFrame, plants: DataFrame, region_results: DataFrame, low_cut: DataFrame) -> DataFrame:
+    """Profits from all files beside those from the latest delivery of every hour of a run.
+
+    Rows are dealt out once, by region and hour. There every run's rows are summed up and its latest delivery is picked, and
+    the hour's prices meet the plants, so neither table moves again and none is read twice. The sums stand in for the joined
+    rows as in ``reduced_profits``.
+    """
+    hour = ["scenario", "region_id", "year", "hour"]
+    raw = F.col("price") + F.col("markup") + F.col("start_cost")
+    runs = (valid_hours(region_results).select(*hour, "run_id", "written_at", "price", "markup", "start_cost")
+            .repartition(*hour).groupBy(*hour, "run_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.count(raw).alias("n_raw"), F.sum(raw).alias("raw"),
+                 F.max(F.struct("written_at", "price", "markup", "start_cost")).alias("last")))
+    last = F.col("last.price") + F.col("last.markup") + F.col("last.start_cost")
+    # Every factor row of an hour gives each of its prices once.
+    cut = F.col("low_cut")
+    prices = join_low_cut(runs, low_cut).groupBy(*hour).agg(
+        F.sum("n").alias("matches_all"), F.sum(F.when(cut.isNotNull(), F.col("n_raw"))).alias("prices_all"),
+        F.sum(F.col("raw") * cut).alias("price_all"),
+        F.count(F.lit(1)).alias("matches_latest"), F.count(last * cut).alias("prices_latest"), F.sum(last * cut).alias("price_latest"))
+
+    known = F.col("dispatch").isNotNull() & F.col("var_cost").isNotNull()
+    rows = attach_region(plant_results.select("scenario", "plant_id", "run_id", "year", "hour", "written_at", "capacity", "dispatch",
+                                              "var_cost"), plants)
+    deliveries = rows.repartition(*hour).groupBy(*hour, "plant_id", "run_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("capacity").alias("n_capacity"), F.sum("capacity").alias("capacity"),
+        F.sum(F.when(known, F.col("dispatch"))).alias("energy"),
+        F.sum(F.when(known, F.col("var_cost") * F.col("dispatch"))).alias("cost"),
+        F.max(F.struct("written_at", "dispatch", "capacity", "var_cost")).alias("last"))
+
+    def profit(kind: str, capacity: F.Column, n_capacity: F.Column, energy: F.Column, cost: F.Column) -> list[F.Column]:
+        matches, n = F.coalesce(f"matches_{kind}", F.lit(1)), F.col(f"prices_{kind}")
+        return [(F.sum(capacity * matches) / F.sum(n_capacity * matches)).alias(f"cap_{kind}"),
+                F.sum(F.when(n > 0, F.col(f"price_{kind}") * energy + n * cost)).alias(f"margin_{kind}")]
+
+    col = F.col
+    one = col("last.capacity").isNotNull().cast("int")
+    both_known = col("last.dispatch").isNotNull() & col("last.var_cost").isNotNull()
+    found = deliveries.join(prices, hour, "left").groupBy("scenario", "year", "plant_id").agg(
+        *profit("all", col("capacity"), col("n_capacity"), col("energy"), col("cost")),
+        *profit("latest", col("last.capacity"), one, F.when(both_known, col("last.dispatch")), col("last.var_cost") * col("last.dispatch")),
+        F.sum(col("n_rows") - 1).alias("n_superseded"))
+    per_kw = lambda kind: F.when(col(f"cap_{kind}") > 0, round_half_even(
+        F.coalesce(f"margin_{kind}", F.lit(0.0)) / (col(f"cap_{kind}") * 1000.0), 1)).alias(f"profit_{kind}")
+    both = found.select("scenario", "year", "plant_id", per_kw("all"), per_kw("latest"), "n_superseded")
     return both.select("scenario", "year", "plant_id", "profit_all", "profit_latest",
-                       round_half_even(F.col("profit_latest") - F.col("profit_all"), 1).alias("change"), "n_superseded")
+                       round_half_even(col("profit_latest") - col("profit_all"), 1).alias("change"), "n_superseded")
 
 
 def plant_name_parts(plants: DataFrame) -> DataFrame:

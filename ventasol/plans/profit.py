@@ -286,11 +286,7 @@ WHERE NOT x.latest
 def delivery_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far repeated and rerun result files distort annual profits, against the latest delivery of every hour."""
     t = Tables(spark, data_dir)
-    both = lambda rows, kind: rows.withColumn("latest", F.lit(False)).unionByName(
-        latest_rows(rows, kind).withColumn("latest", F.lit(True)), allowMissingColumns=True)
-    regions = both(t.region_results, "region")
-    prices = price_ops.final_price(price_ops.join_low_cut(price_ops.valid_hours(regions), t.low_cut))
-    return ops.delivery_effect(ops.reduced_profits(both(t.plant_results, "plant"), t.plants, prices, by=("latest",)))
+    return ops.delivery_effect(t.plant_results, t.plants, t.region_results, t.low_cut)
 
 
 def profits_from_archives(spark: SparkSession, archives: str, data_dir: str, scenarios: list[str] | None = None) -> DataFrame:
