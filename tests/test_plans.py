@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ventasol.plans import preparation, prices, profit, results, validation, versions
 from ventasol.plans import risk
+from ventasol.sinks.writers import write_partitioned
 from ventasol.sources.tables import Tables
 
 JOBS = [
@@ -59,3 +60,15 @@ def test_delivery_effect_moves_each_result_table_once(spark, small_dir):
     # Plant rows, region rows, and the sums per plant and year.
     assert len(moved) == 3
     assert "member" not in plan
+
+
+def test_partitioned_writes_do_not_sort_whole_tasks(spark, tmp_path):
+    rows = spark.range(10).selectExpr("id", "id % 3 AS part")
+    write_partitioned(rows, f"{tmp_path}/written", ["part"])
+    assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/written").collect())) == [(i, i % 3) for i in sorted(range(10))]
+    spark.sql(f"CREATE TABLE unsorted_parts (id LONG, part LONG) USING parquet PARTITIONED BY (part) LOCATION '{tmp_path}/table'")
+    try:
+        plan = spark.sql("EXPLAIN INSERT INTO unsorted_parts SELECT id, id % 3 FROM range(10)").first()[0]
+    finally:
+        spark.sql("DROP TABLE unsorted_parts")
+    assert "InsertIntoHadoopFsRelation" in plan and "Sort" not in plan
