@@ -1,6 +1,7 @@
 """Round trips through the raw-file readers, with small files written by the test."""
 
 import datetime
+import io
 import os
 import zipfile
 
@@ -9,7 +10,7 @@ from ventasol.plans.preparation import profiles_from_files
 from ventasol.plans.profit import profits_from_archives
 from ventasol.session import dataset_tag
 from ventasol.sinks.writers import write_model_input
-from ventasol.sources import files
+from ventasol.sources import archives, files
 from ventasol.sources.tables import SCHEMAS
 
 PREAMBLE = [f"preamble line {i}" for i in range(1, 11)]
@@ -221,3 +222,22 @@ def test_zone_plant_label(spark):
     df = spark.createDataFrame([("QA00", "a"), ("QA00", "b"), ("ES00", None)], "zone string, shape string")
     got = [r[0] for r in df.select(zone_plant_label("zone", 2033, "shape")).collect()]
     assert got == ["qa00_2033_qa00_shape_a", "qa00_2033_qa00", "es00_2033_es00"]
+
+
+def test_lines_across_blocks_keep_their_numbers(monkeypatch):
+    monkeypatch.setattr(archives, "BLOCK", 5)
+    file = archives.ResultFile("a.zip", "WS1", "a", "a.zip", "m.dat", datetime.datetime(2026, 1, 1))
+    text = "one\r\n\nthree is longer\nvier é\nlast".encode()
+    batches = list(archives._batches(file, io.BytesIO(text)))
+    assert len(batches) > 1
+    assert [(r["line_no"], r["line"]) for b in batches for r in b.to_pylist()] == [
+        (1, "one"), (2, ""), (3, "three is longer"), (4, "vier é"), (5, "last")]
+
+
+def test_records_are_split_once(spark):
+    lines = spark.createDataFrame([], "scenario string, source string, member string, written_at timestamp_ntz, line_no int, line string")
+    # Rows that Spark can't prove absent, so that the plan keeps its steps.
+    rows = files.parse_result_lines(lines.unionByName(spark.range(1).selectExpr(
+        "'WS1' AS scenario", "'a' AS source", "'m' AS member", "timestamp_ntz'2026-01-01 00:00:00' AS written_at",
+        "11 AS line_no", "string(id) AS line")), "region")
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
