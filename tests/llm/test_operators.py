@@ -10,9 +10,10 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ventasol.llm import archives, bpe, fingerprints, maxent, packing, pages, quality, repeats, urls
+from ventasol.llm import archives, bpe, fingerprints, maxent, near_duplicates as near, packing, pages, quality, repeats, urls
 from ventasol.llm.near_duplicates import near_duplicates
 from ventasol.llm.queries import tokenizer_file
 from ventasol.llm.text import Words, buffers
@@ -97,6 +98,21 @@ def test_separate_links_within_families_of_templated_texts(spark):
     assert {i: r.component_id for i, r in found.items()} == {i: root for i, (_, root) in expected.items()}
 
 
+def test_large_family_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    pick = random.Random(4)
+    texts = {}
+    for i in range(400):  # made-up copies of one text, 70 to 90 % like each other
+        words = [f"word{k}" for k in range(200)]
+        for k in pick.sample(range(0, 200, 2), pick.randint(3, 8)):
+            words[k] = f"own{i}x{k}"
+        texts[i] = " ".join(words)
+    compared, between = [], near._between_groups
+    monkeypatch.setattr(near, "_between_groups", lambda *args: compared.append(between(*args)) or compared[0])
+    found = by_id(near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), shingle=2, percent=80))
+    assert {i: r.component_id for i, r in found.items()} == {i: root for i, (_, root) in near_groups(texts).items()}
+    assert compared[0].count() < 10 * len(texts)
+
+
 def test_repeated_passages_equal_brute_force(docs, texts, nothing):
     first = {}
     words = {i: WORD.findall(t) for i, t in texts.items()}
@@ -120,6 +136,19 @@ def test_cutting_repeats_keeps_columns_and_untouched_texts(docs, texts):
     assert len(cut) == len(texts)
 
 
+def test_texts_without_repeats_are_not_shuffled(spark, docs):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        cut = repeats.drop_repeats(docs.coalesce(1), 50).withColumn("task", F.spark_partition_id())
+        assert len({r.task for r in cut.where("doc_id < 40").collect()}) == 1
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_parts_of_long_texts_join_exactly():
     from tokenizers import Tokenizer
 

@@ -10,8 +10,8 @@ would hash each shingle once per register. Permutations are affine maps modulo a
 which any two registers hold every pair of places equally often.
 
 Documents that share a band stand in one bucket. Each bucket first compares its documents with one of them, which
-joins most copies. Documents of different groups that still share a bucket then meet through their rarest shingles: two
-sets that are alike enough have one of these in common, whatever else is in the bucket, so no link within a bucket is lost.
+joins most copies, and then those outside its largest group with a few members of that group, which joins most of the rest.
+Documents of different groups that still share a bucket then meet through their rarest shingles: two sets that are alike enough have one of these in common, whatever else is in the bucket, so no link within a bucket is lost.
 
 Documents with equal sets count as one set from the start. Texts without words have an empty set and no links.
 """
@@ -33,6 +33,8 @@ from ventasol.llm.text import Words, chunks, mix, row_sums
 REGISTERS, BANDS, ROWS = 257, 42, 6
 # Places of the table that tells rare shingles from frequent ones. Shingles that share a place only cost time.
 PLACES = 1 << 20
+# Members of a bucket's largest group that the bucket's other documents are compared with.
+DRAWN = 8
 # Smallest set size of each size class; a class spans about 5 %.
 SIZES = np.unique((1.05 ** np.arange(600)).astype(np.int64))
 
@@ -103,6 +105,31 @@ def _with_centres(buckets: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("content", "y").alias("a"), F.least("content", "y").alias("b")).distinct()
 
 
+def _unsettled(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """(band, content, root) of the buckets that hold several groups."""
+    grouped = (buckets.join(roots.withColumnRenamed("node", "content"), "content", "left")
+               .select("band", "content", F.coalesce("root", "content").alias("root")))
+    # The only pair of a bucket of two is known by now.
+    mixed = (grouped.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("n > 2 and low != high").select("band"))
+    return grouped.join(mixed, "band")
+
+
+def _with_largest_groups(grouped: DataFrame) -> DataFrame:
+    """Pairs (a, b) of the documents outside each bucket's largest group with a few of that group's.
+
+    Every bucket draws other members, so a document meets many of a large group without meeting them all.
+    """
+    draw = F.xxhash64("band", "content")
+    drawn = (grouped.groupBy("band", "root", F.pmod(draw, F.lit(DRAWN)).alias("slot"))
+             .agg(F.count("*").alias("n"), F.max(F.struct(draw.alias("draw"), "content")).alias("top"))
+             .groupBy("band", "root").agg(F.sum("n").alias("n"), F.collect_list("top.content").alias("members")))
+    largest = (drawn.groupBy("band").agg(F.max(F.struct("n", "root", "members")).alias("top"))
+               .select("band", F.col("top.root").alias("main"), F.explode("top.members").alias("y")))
+    pairs = grouped.join(largest, "band").where("root != main")
+    return pairs.select(F.greatest("content", "y").alias("a"), F.least("content", "y").alias("b")).distinct()
+
+
 def _frequencies(texts: DataFrame, shingle: int) -> np.ndarray:
     """How many texts hold the shingles of each of the PLACES."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,12 +220,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     chosen = first.join(buckets.select("content").distinct(), "content", "left_semi")
     texts = stored(docs.join(chosen, "doc_id").select("content", "text"), "texts")
     roots = stored(components(_verified(_with_centres(buckets), texts, shingle, percent)), "roots")
-    grouped = (buckets.join(roots.withColumnRenamed("node", "content"), "content", "left")
-               .select("band", "content", F.coalesce("root", "content").alias("root")))
-    # The only pair of a bucket of two is known by now.
-    mixed = (grouped.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-             .where("n > 2 and low != high").select("band"))
-    apart = grouped.join(mixed, "band").select("content", "root").distinct()
+    more = _verified(_with_largest_groups(_unsettled(buckets, roots)), texts, shingle, percent)
+    roots = stored(components(roots.toDF("a", "b").union(more)), "roots")
+    apart = _unsettled(buckets, roots).select("content", "root").distinct()
     apart = stored(texts.join(apart, "content").select("content", "root", "text"), "apart")
     more = _verified(_between_groups(apart, shingle, percent), texts, shingle, percent)
     roots = stored(components(roots.toDF("a", "b").union(more)), "roots")

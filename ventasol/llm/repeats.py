@@ -22,11 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ventasol.llm.storage import free_name, stored
+from ventasol.llm.storage import free_name, split_by_match, stored
 from ventasol.llm.text import Words, chunks, joined
 
 # Text bytes whose windows are looked up together.
-LOOKUP = 16 << 20
+LOOKUP = 4 << 20
 _BLOCK = np.uint32(1 << 31)
 
 _PACKED = "part long, docs binary, sizes binary, places binary, keys binary"
@@ -170,7 +170,7 @@ def repeated_runs(docs: DataFrame, length: int = 13) -> DataFrame:
             yield _send(*near_windows(part), parts, wide=True, both=False)
 
     anchors = stored(_lookup(docs.mapInArrow(probes, _PACKED), _shared, np.uint32, parts), "anchors")
-    near = docs.join(anchors.select("doc_id"), "doc_id", "left_semi").join(anchors, "doc_id")
+    near = split_by_match(docs, anchors)[0].join(anchors, "doc_id")
     return stored(_lookup(near.mapInArrow(runs, _PACKED), _later, np.uint64, parts), "repeats")
 
 
@@ -196,11 +196,9 @@ def without_repeats(docs: DataFrame, finish: Callable[[pa.RecordBatch, Words, np
             yield finish(part.select(range(width)), words, keep, joined(words, keep))
 
     width, places = len(docs.columns), free_name(docs, "places")
-    ids = repeats.select("doc_id")
-    touched = (docs.join(ids, "doc_id", "left_semi").join(repeats.withColumnRenamed("places", places), "doc_id")
-               .select(*docs.columns, places))
-    return (docs.join(ids, "doc_id", "left_anti").select(docs.columns).mapInArrow(run, schema)
-            .union(touched.mapInArrow(run, schema)))
+    near, clean = split_by_match(docs, repeats)
+    touched = near.join(repeats.withColumnRenamed("places", places), "doc_id", "left").select(*docs.columns, places)
+    return clean.mapInArrow(run, schema).union(touched.mapInArrow(run, schema))
 
 
 def removal_report(docs: DataFrame, length: int = 13) -> DataFrame:
